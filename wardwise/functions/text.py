@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,10 +11,19 @@ from pyspark.sql.functions import pandas_udf
 _EDGE_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
-@pandas_udf("string")
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC normalization; Spark has no built-in for it."""
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+def _nfc_udf():
+    # Built per call so the function travels to Python workers by value.
+    def normalize(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+    return pandas_udf(normalize, "string")
+
+
+def nfc(value: Column) -> Column:
+    """Unicode NFC normalization, Arrow-batched; Spark has no built-in for it."""
+    return _nfc_udf()(value)
 
 
 def strip_white_space(value: Column) -> Column:

@@ -154,10 +154,10 @@ def group_quartiles(df: DataFrame, group: str, value: str) -> DataFrame:
     """
     vals = df.filter(F.col(value).isNotNull()).select(F.col(group).alias("__g"), F.col(value).alias("__v"))
     ranked, _ = rank_rows(vals, ["__g", "__v"], "__rank")
-    bounds = ranked.groupBy("__g").agg(F.min("__rank").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    bounds = ranked.groupBy(F.col("__g").alias("__bg")).agg(F.min("__rank").alias("__first"), F.count(F.lit(1)).alias("__n"))
     pos = {p: (F.col("__n") - 1) * p for p in (0.25, 0.75)}
-    with_pos = ranked.join(bounds, ranked["__g"].eqNullSafe(bounds["__g"])).select(
-        ranked["__g"], "__v", (F.col("__rank") - F.col("__first")).alias("__i"), "__n"
+    with_pos = ranked.join(bounds, F.col("__g").eqNullSafe(F.col("__bg"))).select(
+        "__g", "__v", (F.col("__rank") - F.col("__first")).alias("__i"), "__n"
     )
     picks = []
     for name, p in (("q1", 0.25), ("q3", 0.75)):

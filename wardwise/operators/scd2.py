@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwise.functions.dates import ts_lit
-from wardwise.operators.keys import assign_keys, max_key
+from wardwise.operators.dedupe import latest_per_key
+from wardwise.operators.keys import assign_keys, max_key, rank_rows
 
 HISTORY_COLUMNS = ["effective_start_date", "effective_end_date", "is_current", "created_date", "updated_date"]
 
@@ -140,3 +141,85 @@ def scd2_versions(dim: DataFrame, business_key: str) -> DataFrame:
         F.row_number().over(by_key.orderBy("effective_start_date")).cast("int").alias("version_number"),
         F.count(F.lit(1)).over(by_key).cast("int").alias("version_count"),
     )
+
+
+def run_of(ts: Column, schedule: Sequence[datetime]) -> Column:
+    """The first scheduled run at or after ``ts``; NULL after the last run."""
+    runs = F.array(*[ts_lit(r) for r in sorted(schedule)])
+    return F.element_at(F.filter(runs, lambda r: r >= ts), 1)
+
+
+def _fold_versions(tracked: Sequence[str]):
+    """Per key: which per-run rows open a version, comparing with the open version.
+
+    A NULL on either side counts as equal, so the open version's values, not
+    the previous row's, decide; that comparison is sequential within a key.
+    """
+
+    def fold(pdf):
+        pdf = pdf.sort_values("__run_at", kind="stable")
+        keep, current = [], None
+        for row in pdf.itertuples(index=False):
+            values = [getattr(row, c) for c in tracked]
+            if current is None:
+                keep.append(True)
+                current = values
+                continue
+            changed = any(
+                (a is not None and b is not None and a == a and b == b and a != b)
+                for a, b in zip(values, current)
+            )
+            keep.append(changed)
+            if changed:
+                current = values
+        return pdf[keep]
+
+    return fold
+
+
+def scd2_backfill(
+    staged: DataFrame,
+    business_key: str,
+    surrogate: str,
+    attributes: Sequence[str],
+    tracked: Sequence[str],
+    schedule: Sequence[datetime],
+    null_safe: bool = False,
+    order_by: str = "load_timestamp",
+) -> DataFrame:
+    """All versions after a schedule of type 2 runs, computed in one pass.
+
+    Equivalent to calling :func:`scd2_merge` once per scheduled run in order,
+    each run reading the rows staged up to it.  Rows are first reduced to the
+    latest per key and run, so a key contributes at most one row per run no
+    matter how often it is delivered.  With ``null_safe`` a version opens
+    where a row differs from the previous one (``<=>`` is an equivalence), a
+    window per key; otherwise a short ordered fold per key decides, over a
+    group bounded by the number of runs.  Keys follow the runs' order: each
+    run numbers its new keys, then its new versions, in business-key order.
+    """
+    ts = F.col(order_by)
+    placed = staged.withColumn("__run_at", run_of(ts, schedule)).filter(F.col("__run_at").isNotNull())
+    cols = [business_key, *attributes]
+    per_run = latest_per_key(placed.select(*cols, order_by, "__run_at"), [business_key, "__run_at"], order_by).select(*cols, "__run_at")
+    by_key = Window.partitionBy(business_key).orderBy("__run_at")
+    if not tracked:
+        opens = per_run.withColumn("__n", F.row_number().over(by_key)).filter(F.col("__n") == 1).drop("__n")
+    elif null_safe:
+        prev_differs = any_differs([(F.col(c), F.lag(c).over(by_key)) for c in tracked], True)
+        first = F.lag(F.col("__run_at")).over(by_key).isNull()
+        opens = per_run.withColumn("__opens", first | prev_differs).filter(F.col("__opens")).drop("__opens")
+    else:
+        opens = per_run.groupBy(business_key).applyInPandas(_fold_versions(list(tracked)), per_run.schema)
+    opens = opens.withColumn("__later", (F.row_number().over(by_key) > 1).cast("int"))
+    keyed, _ = rank_rows(opens, ["__run_at", "__later", business_key], surrogate)
+    nxt = F.lead("__run_at").over(Window.partitionBy(business_key).orderBy("__run_at"))
+    return keyed.select(
+        F.col(surrogate).cast("long").alias(surrogate),
+        *[F.col(c) for c in cols],
+        F.col("__run_at").alias("effective_start_date"),
+        (nxt - F.expr("INTERVAL 1 SECOND")).alias("effective_end_date"),
+        nxt.isNull().alias("is_current"),
+        F.col("__run_at").alias("created_date"),
+        F.coalesce(nxt, F.col("__run_at")).alias("updated_date"),
+    )

@@ -212,3 +212,351 @@ def reconcile_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
         "staged_amount", "loaded_amount",
         (F.col("staged_amount") - F.col("loaded_amount")).cast("decimal(20,2)").alias("amount_difference"),
     )
+
+
+# ------------------------------------------------------------ staged feeds
+def clean_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The staged patient feed cleaned, one latest row per patient."""
+    from wardwise.plans.cleaning import clean_patients
+
+    cleaned, _dropped = clean_patients(staging(spark, sf_dir).frame("patients_raw"))
+    return cleaned
+
+
+def latest_staged_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return latest_per_key(staging(spark, sf_dir).frame("admissions_raw"), "admission_id")
+
+
+def surrogate_keys(spark: SparkSession, sf_dir: str, cutoff: datetime = R1) -> DataFrame:
+    """Keys for procedure ids: ids staged by ``cutoff`` first, then the rest, each in id order."""
+    rows = staging(spark, sf_dir).frame("procedures_raw").filter(F.col("procedure_id").isNotNull())
+    first_seen = rows.groupBy("procedure_id").agg(F.min("load_timestamp").alias("__first"))
+    old = first_seen.filter(F.col("__first") <= ts_lit(cutoff)).select("procedure_id")
+    new = first_seen.filter(F.col("__first") > ts_lit(cutoff)).select("procedure_id")
+    old_keyed, n_old = assign_keys(old, "procedure_id", "procedure_key", 0)
+    new_keyed, _ = assign_keys(new, "procedure_id", "procedure_key", n_old)
+    return old_keyed.withColumn("is_new", F.lit(False)).unionByName(new_keyed.withColumn("is_new", F.lit(True)))
+
+
+def _control_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir.rstrip('/')}/load_control_log.parquet")
+
+
+def incremental_slice(spark: SparkSession, sf_dir: str, load_ts: datetime = datetime(2025, 1, 2, 6, 0, 0)) -> DataFrame:
+    """Staged admissions after the admissions watermark and up to ``load_ts``."""
+    state = quality.state_as_of(_control_log(spark, sf_dir)).filter(F.col("table_name") == "admissions")
+    mark = state.select("last_successful_load").scalar()
+    adm = staging(spark, sf_dir).frame("admissions_raw")
+    ts = F.col("load_timestamp")
+    return adm.filter((ts > mark) & (ts <= ts_lit(load_ts)))
+
+
+def admission_time_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    adm = staging(spark, sf_dir).frame("admissions_raw")
+    a, d = F.col("admission_date"), F.col("discharge_date")
+    return adm.select(
+        "admission_id", date_key(a).alias("admission_date_key"), time_key(a).alias("admission_time_key"),
+        date_key(d).alias("discharge_date_key"), time_key(d).alias("discharge_time_key"),
+        days_crossed(a, d).cast("int").alias("length_of_stay_days"),
+    )
+
+
+def boundary_datediff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    adm = staging(spark, sf_dir).frame("admissions_raw").filter(F.col("admission_date").isNotNull() & F.col("discharge_date").isNotNull())
+    a, d = F.col("admission_date"), F.col("discharge_date")
+    return adm.select(
+        "admission_id", "admission_date", "discharge_date",
+        *[boundaries_crossed(u, a, d).cast("long").alias(f"{u}s_crossed") for u in ("second", "minute", "hour", "day", "month", "year")],
+    )
+
+
+def staging_update_where(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Set a new phone and email on every staged row of the smallest patient id."""
+    from wardwise.operators.facts import update_where
+
+    pats = staging(spark, sf_dir).frame("patients_raw")
+    target = pats.select(F.min("patient_id")).scalar()
+    return update_where(pats, F.col("patient_id") == target, {"phone": F.lit("(555) 010-0000"), "email": F.lit("changed@mail.test")})
+
+
+# -------------------------------------------------------------- monitoring
+def load_control_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.state_as_of(_control_log(spark, sf_dir))
+
+
+def load_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.load_status(quality.state_as_of(_control_log(spark, sf_dir), AS_OF), AS_OF)
+
+
+def quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    audit = spark.read.parquet(f"{sf_dir.rstrip('/')}/quality_audit_log.parquet")
+    return quality.quality_summary(audit, AS_OF, days=7)
+
+
+def null_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the three null-key checks into a new audit log; returns the audit rows."""
+    from wardwise.plans.pipeline import quality_checks
+
+    wh = new_warehouse(spark, "checks")
+    quality_checks(wh, staging(spark, sf_dir), NIGHTLY)
+    return wh.read("data_quality_audit").drop("audit_id")
+
+
+def contract_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    st = staging(spark, sf_dir)
+    ids = {"patients_raw": "patient_id", "doctors_raw": "doctor_id", "admissions_raw": "admission_id", "procedures_raw": "procedure_id"}
+    frames = [quality.contract_check(st.frame(t), t, WIDTHS[t], [ids[t]]) for t in ids]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def duplicate_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    st = staging(spark, sf_dir)
+    ids = {"patients_raw": "patient_id", "doctors_raw": "doctor_id", "admissions_raw": "admission_id", "procedures_raw": "procedure_id"}
+    frames = [quality.duplicate_check(st.frame(t), t, k) for t, k in ids.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def referential_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    st = staging(spark, sf_dir)
+    rel = [
+        ("admissions_raw", "patient_id", "patients_raw", "patient_id"),
+        ("admissions_raw", "doctor_id", "doctors_raw", "doctor_id"),
+        ("procedures_raw", "admission_id", "admissions_raw", "admission_id"),
+        ("procedures_raw", "performing_doctor_id", "doctors_raw", "doctor_id"),
+    ]
+    frames = [quality.referential_check(st.frame(c), c, cc, st.frame(p), pc) for c, cc, p, pc in rel]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+# ------------------------------------------------------------------- marts
+def daily_hospital_metrics(spark: SparkSession, sf_dir: str, day: date = date(2025, 1, 1)) -> DataFrame:
+    wh = _fork(spark, nightly_warehouse(spark, sf_dir), "daily")
+    refresh_daily_metrics(wh, day, NIGHTLY)
+    return wh.read("daily_hospital_metrics").filter(F.col("metric_date") == F.lit(day))
+
+
+def daily_metrics_corrected(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Backfill the daily mart for every day, each stay once, by admission day."""
+    wh = _fork(spark, nightly_warehouse(spark, sf_dir), "daily-backfill")
+    rows = reports.daily_metrics_by_admission_day(wh.read("fact_admission"), wh.read("fact_procedure"), FIRST_DAY, LAST_DAY, NIGHTLY)
+    days = [date.fromordinal(o) for o in range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)]
+    replace_periods(wh, "daily_hospital_metrics", rows, days, NIGHTLY)
+    return wh.read("daily_hospital_metrics")
+
+
+def department_performance(spark: SparkSession, sf_dir: str, month: date = date(2024, 12, 1)) -> DataFrame:
+    wh = _fork(spark, nightly_warehouse(spark, sf_dir), "dept")
+    refresh_department_performance(wh, month, NIGHTLY)
+    return wh.read("department_performance").filter(F.col("metric_month") == F.lit(validate_month(month)))
+
+
+def _months(first: date, last: date) -> list[date]:
+    out, m = [], date(first.year, first.month, 1)
+    while m <= last:
+        out.append(m)
+        m = date(m.year + (m.month == 12), m.month % 12 + 1, 1)
+    return out
+
+
+def _backfilled_departments(spark: SparkSession, sf_dir: str) -> Warehouse:
+    wh = _fork(spark, nightly_warehouse(spark, sf_dir), "dept-backfill")
+    rows = reports.department_performance_all_months(wh.read("fact_admission"), wh.read("dim_doctor"), FIRST_DAY, LAST_DAY, NIGHTLY)
+    months = _months(FIRST_DAY, LAST_DAY)
+    replace_periods(wh, "department_performance", rows, months, NIGHTLY)
+    # The nightly run's own month (2025-01) had no stays and was cleared; this
+    # leaves exactly the backfilled months.
+    return wh
+
+
+def department_performance_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _backfilled_departments(spark, sf_dir).read("department_performance")
+
+
+def replace_period(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh months of the backfilled mart: mid-month, month start, then a month without stays."""
+    wh = _backfilled_departments(spark, sf_dir)
+    for target in (date(2024, 12, 17), date(2024, 12, 1), date(2031, 3, 9)):
+        refresh_department_performance(wh, target, NIGHTLY)
+    return wh.read("department_performance")
+
+
+def doctor_productivity(spark: SparkSession, sf_dir: str, month: date = date(2024, 12, 1)) -> DataFrame:
+    wh = _fork(spark, nightly_warehouse(spark, sf_dir), "doctor-prod")
+    rows = reports.doctor_productivity(wh.read("fact_admission"), wh.read("fact_procedure"), month, NIGHTLY)
+    replace_periods(wh, "doctor_productivity", rows, [validate_month(month)], NIGHTLY)
+    return wh.read("doctor_productivity")
+
+
+# ----------------------------------------------------------------- history
+def monthly_schedule(first: date = date(2021, 2, 1), last: date = date(2025, 1, 1), hour: int = 6) -> list[datetime]:
+    return [datetime(m.year, m.month, 1, hour) for m in _months(first, last)]
+
+
+def _patient_history(spark: SparkSession, sf_dir: str, null_safe: bool) -> DataFrame:
+    from wardwise.operators.scd2 import scd2_backfill
+    from wardwise.plans.schemas import PATIENT_ATTRS
+
+    def build():
+        wh = new_warehouse(spark, "patient-history")
+        versions = scd2_backfill(staging(spark, sf_dir).frame("patients_raw"), "patient_id", "patient_key",
+                                 PATIENT_ATTRS, PATIENT_TRACKED, monthly_schedule(), null_safe=null_safe)
+        wh.write("dim_patient", versions, monthly_schedule()[-1])
+        return wh
+
+    return _memo(spark, ("patient-history", sf_dir, null_safe), build).read("dim_patient")
+
+
+def load_patient_dimension_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _patient_history(spark, sf_dir, null_safe=False)
+
+
+def load_patient_dimension_null_safe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _patient_history(spark, sf_dir, null_safe=True)
+
+
+def load_doctor_dimension_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from wardwise.operators.scd2 import scd2_backfill
+    from wardwise.plans.schemas import DOCTOR_ATTRS, DOCTOR_TRACKED
+
+    wh = new_warehouse(spark, "doctor-history")
+    versions = scd2_backfill(staging(spark, sf_dir).frame("doctors_raw"), "doctor_id", "doctor_key",
+                             DOCTOR_ATTRS, DOCTOR_TRACKED, monthly_schedule())
+    return wh.write("dim_doctor", versions, monthly_schedule()[-1])
+
+
+def load_doctor_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two insert-only doctor runs; the second adds only doctors first seen after the first."""
+    wh = new_warehouse(spark, "doctors")
+    control = LoadControl(wh)
+    docs = staging(spark, sf_dir).frame("doctors_raw")
+    for run in (R1, R2):
+        loads.load_doctors(wh, control, docs, run)
+    return wh.read("dim_doctor")
+
+
+def scd2_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The versions of the patient with the most versions (ties: smallest id)."""
+    dim = load_patient_dimension_history(spark, sf_dir)
+    counts = dim.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
+    target = counts.orderBy(F.col("n").desc(), F.col("patient_id").asc()).limit(1).select("patient_id").scalar()
+    return dim.filter(F.col("patient_id") == target).orderBy("effective_start_date")
+
+
+def scd2_versions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    dim = load_patient_dimension_history(spark, sf_dir)
+    return scd2_versions(dim, "patient_id").select(
+        "patient_id", "effective_start_date", "patient_key", "is_current", "version_number", "version_count")
+
+
+def scd2_detect_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Patients whose latest staged row differs from the current version, both comparisons."""
+    pats = staging(spark, sf_dir).frame("patients_raw")
+    wh = new_warehouse(spark, "detect")
+    control = LoadControl(wh)
+    loads.load_patients(wh, control, pats, R1, tracked=())
+    current = current_rows(wh.read("dim_patient")).select("patient_id", *[F.col(c).alias(f"__cur_{c}") for c in PATIENT_TRACKED])
+    latest = latest_per_key(pats.filter(F.col("load_timestamp") <= ts_lit(R2)), "patient_id")
+    j = latest.join(current, "patient_id")
+    pairs = {c: (F.col(c), F.col(f"__cur_{c}")) for c in PATIENT_TRACKED}
+    out = j.select(
+        "patient_id",
+        changed_column_names(pairs, null_safe=False).alias("changed_columns"),
+        changed_column_names(pairs, null_safe=True).alias("changed_columns_null_safe"),
+    )
+    return out.filter(F.col("changed_columns_null_safe") != "")
+
+
+# -------------------------------------------------------------- multi-run
+def two_run_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """Patients (type 2), doctors (insert-only), admissions and procedures loaded at R1, then R2."""
+
+    def build() -> Warehouse:
+        wh = new_warehouse(spark, "two-runs")
+        control = LoadControl(wh)
+        st = staging(spark, sf_dir)
+        for run in (R1, R2):
+            loads.load_patients(wh, control, st.frame("patients_raw"), run)
+            loads.load_doctors(wh, control, st.frame("doctors_raw"), run)
+            loads.load_admissions(wh, control, st.frame("admissions_raw"), run, DEFAULT_CALENDAR)
+            loads.load_procedures(wh, control, st.frame("procedures_raw"), run, DEFAULT_CALENDAR)
+        return wh
+
+    return _memo(spark, ("two-runs", sf_dir), build)
+
+
+def incremental_admission_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return two_run_warehouse(spark, sf_dir).read("fact_admission")
+
+
+def incremental_procedure_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return two_run_warehouse(spark, sf_dir).read("fact_procedure")
+
+
+def replay_without_changes(spark: SparkSession, sf_dir: str, second: datetime = datetime(2025, 1, 2, 6, 0, 0)) -> DataFrame:
+    """Run the nightly job twice on unchanged staging and compare the four tables."""
+    first_state = nightly_warehouse(spark, sf_dir)
+    wh = _fork(spark, first_state, "replay")
+    run_full_etl(wh, staging(spark, sf_dir), second)
+    frames = []
+    for t in ("dim_patient", "dim_doctor", "fact_admission", "fact_procedure"):
+        before, after = first_state.read(t), wh.read(t)
+        changed = after.exceptAll(before)
+        frames.append(
+            before.agg(F.count(F.lit(1)).alias("rows_before")).select(F.lit(t).alias("table_name"), "rows_before")
+            .join(after.agg(F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(t)), "table_name")
+            .join(changed.agg(F.count(F.lit(1)).alias("rows_changed")).withColumn("table_name", F.lit(t)), "table_name")
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("table_name", F.col("rows_before").cast("long"), F.col("rows_after").cast("long"), F.col("rows_changed").cast("long"))
+
+
+def strict_quality_gate_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nightly job with fail_on_quality: the audit rows it appends."""
+    from wardwise.plans.pipeline import QualityGateError
+
+    wh = new_warehouse(spark, "strict")
+    try:
+        run_full_etl(wh, staging(spark, sf_dir), NIGHTLY, fail_on_quality=True)
+    except QualityGateError:
+        pass
+    return wh.read("data_quality_audit").orderBy("audit_id").drop("audit_id")
+
+
+# --------------------------------------------------------------- streaming
+def _stream_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """Both dimensions loaded at the nightly time, then both fact streams run."""
+    from wardwise.plans.schemas import ADMISSIONS_RAW, PROCEDURES_RAW
+    from wardwise.streaming.fact_streams import AdmissionStreamSink, ProcedureStreamSink, run_stream
+
+    def build() -> Warehouse:
+        wh = new_warehouse(spark, "streams")
+        control = LoadControl(wh)
+        st = staging(spark, sf_dir)
+        loads.load_patients(wh, control, st.frame("patients_raw"), NIGHTLY)
+        loads.load_doctors(wh, control, st.frame("doctors_raw"), NIGHTLY)
+        base = sf_dir.rstrip("/")
+        # A one-file glob: a file stream source reads folders or patterns.
+        run_stream(spark, f"{base}/admissions_raw.parque[t]", ADMISSIONS_RAW, AdmissionStreamSink(wh, DEFAULT_CALENDAR), f"{wh.root}/_checkpoints/admissions")
+        run_stream(spark, f"{base}/procedures_raw.parque[t]", PROCEDURES_RAW, ProcedureStreamSink(wh, DEFAULT_CALENDAR), f"{wh.root}/_checkpoints/procedures")
+        return wh
+
+    return _memo(spark, ("streams", sf_dir), build)
+
+
+def stream_admission_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _stream_warehouse(spark, sf_dir).read("fact_admission")
+
+
+def stream_procedure_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _stream_warehouse(spark, sf_dir).read("fact_procedure")

@@ -222,12 +222,15 @@ def load_admissions(wh: Warehouse, control: LoadControl, staged: DataFrame, load
     return _run_load(control, "admissions", load_ts, body)
 
 
-def classify_procedures(latest: DataFrame, fact_admission: DataFrame, dim_doctor: DataFrame, calendar: Calendar) -> DataFrame:
+def classify_procedures(
+    latest: DataFrame, fact_admission: DataFrame, dim_doctor: DataFrame, calendar: Calendar, stay_cols: tuple[str, ...] = ()
+) -> DataFrame:
     """Resolve the parent stay and current performing doctor; first failing reason.
 
     Reasons, in order: unknown_admission, unknown_doctor, bad_procedure_date.
+    ``stay_cols`` are further columns of the stay to carry along.
     """
-    stays = fact_admission.select(F.col("admission_id").alias("__aid"), "admission_key")
+    stays = fact_admission.select(F.col("admission_id").alias("__aid"), "admission_key", *stay_cols)
     docs = current_rows(dim_doctor).select(F.col("doctor_id").alias("__did"), F.col("doctor_key").alias("performing_doctor_key"))
     joined = latest.join(stays, latest["admission_id"] == stays["__aid"], "left").join(
         docs, latest["performing_doctor_id"] == docs["__did"], "left"

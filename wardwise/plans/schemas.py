@@ -114,6 +114,8 @@ QUALITY_AUDIT = _schema(
     ("error_details", S), ("check_date", TS),
 )
 
+STREAM_BATCHES = _schema(("stream_name", S), ("batch_id", L), ("committed_at", TS))
+
 MONEY_TOTAL = T.DecimalType(15, 2)
 DAILY_METRICS = _schema(
     ("metric_date", D), ("total_admissions", L), ("total_discharges", L), ("current_occupancy", L),
@@ -143,6 +145,7 @@ TABLES = {
         TableSpec("quarantine", QUARANTINE, "append"),
         TableSpec("load_control", LOAD_CONTROL, "append"),
         TableSpec("data_quality_audit", QUALITY_AUDIT, "append"),
+        TableSpec("stream_batches", STREAM_BATCHES, "append"),
         TableSpec("daily_hospital_metrics", DAILY_METRICS, "period", ("metric_date",), period_col="metric_date", sort_by=("metric_date",)),
         TableSpec("department_performance", DEPARTMENT_PERFORMANCE, "period", ("department", "metric_month"), period_col="metric_month", sort_by=("metric_month",)),
         TableSpec("doctor_productivity", DOCTOR_PRODUCTIVITY, "period", ("doctor_key", "metric_month"), period_col="metric_month", sort_by=("metric_month",)),

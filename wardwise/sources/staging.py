@@ -69,6 +69,10 @@ def append_to_feed(spark: SparkSession, feed_path: str, batch: DataFrame) -> Non
 
 
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# The CSV parser reports an unquoted empty field as the null value and a quoted
+# one ("") as the empty value.  A control character that no delivery contains
+# stands for NULL, so the two stay apart: empty unquoted is NULL, "" is ''.
+UNQUOTED_EMPTY = "\u0000"
 
 
 def file_ingest(
@@ -91,7 +95,7 @@ def file_ingest(
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "")
+        .option("nullValue", UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("timestampNTZFormat", CSV_TIMESTAMP)
         .option("enforceSchema", False)
