@@ -149,30 +149,32 @@ def run_of(ts: Column, schedule: Sequence[datetime]) -> Column:
     return F.element_at(F.filter(runs, lambda r: r >= ts), 1)
 
 
-def _fold_versions(tracked: Sequence[str]):
-    """Per key: which per-run rows open a version, comparing with the open version.
+def _fold_versions(business_key: str, tracked: Sequence[str]):
+    """Per key, which per-run rows open a version, comparing with the open version.
 
     A NULL on either side counts as equal, so the open version's values, not
     the previous row's, decide; that comparison is sequential within a key.
+    Rows arrive sorted by key and run, one partition at a time; the state of
+    the key in progress carries across Arrow batches.
     """
-
-    def fold(pdf):
-        pdf = pdf.sort_values("__run_at", kind="stable")
-        keep, current = [], None
-        for row in pdf.itertuples(index=False):
-            values = [getattr(row, c) for c in tracked]
-            if current is None:
-                keep.append(True)
-                current = values
-                continue
-            changed = any(
-                (a is not None and b is not None and a == a and b == b and a != b)
-                for a, b in zip(values, current)
-            )
-            keep.append(changed)
-            if changed:
-                current = values
-        return pdf[keep]
+    columns = list(tracked)
+
+    def fold(batches):
+        last_key, current = object(), None
+        for pdf in batches:
+            keep = []
+            keys = pdf[business_key].tolist()
+            values = pdf[columns].astype(object).where(pdf[columns].notna(), None).values.tolist()
+            for key, row in zip(keys, values):
+                if key != last_key:
+                    last_key, current = key, row
+                    keep.append(True)
+                    continue
+                changed = any(a is not None and b is not None and a != b for a, b in zip(row, current))
+                keep.append(changed)
+                if changed:
+                    current = row
+            yield pdf[keep]
 
     return fold
 
@@ -194,8 +196,8 @@ def scd2_backfill(
     latest per key and run, so a key contributes at most one row per run no
     matter how often it is delivered.  With ``null_safe`` a version opens
     where a row differs from the previous one (``<=>`` is an equivalence), a
-    window per key; otherwise a short ordered fold per key decides, over a
-    group bounded by the number of runs.  Keys follow the runs' order: each
+    window per key; otherwise an ordered fold over each partition, sorted by
+    key and run, decides; a key holds at most one row per run.  Keys follow the runs' order: each
     run numbers its new keys, then its new versions, in business-key order.
     """
     ts = F.col(order_by)
@@ -210,7 +212,8 @@ def scd2_backfill(
         first = F.lag(F.col("__run_at")).over(by_key).isNull()
         opens = per_run.withColumn("__opens", first | prev_differs).filter(F.col("__opens")).drop("__opens")
     else:
-        opens = per_run.groupBy(business_key).applyInPandas(_fold_versions(list(tracked)), per_run.schema)
+        ordered = per_run.repartition(business_key).sortWithinPartitions(business_key, "__run_at")
+        opens = ordered.mapInPandas(_fold_versions(business_key, list(tracked)), per_run.schema)
     opens = opens.withColumn("__later", (F.row_number().over(by_key) > 1).cast("int"))
     keyed, _ = rank_rows(opens, ["__run_at", "__later", business_key], surrogate)
     nxt = F.lead("__run_at").over(Window.partitionBy(business_key).orderBy("__run_at"))

@@ -71,10 +71,9 @@ def audit(wh: Warehouse, rows: DataFrame | list[tuple]) -> DataFrame:
     from pyspark.sql import Window
 
     numbered = numbered.withColumn("audit_id", F.row_number().over(Window.orderBy("__i")) + F.lit(start))
-    run = wh.new_run()
-    path = wh.stage("data_quality_audit", numbered, run)
-    wh.commit(run, {"data_quality_audit": path}, datetime.now())
-    return spark.read.schema(TABLES["data_quality_audit"].schema).parquet(path)
+    written = numbered.drop("__i").collect()
+    wh.append_log("data_quality_audit", spark.createDataFrame(written, numbered.drop("__i").schema))
+    return spark.createDataFrame(written, numbered.drop("__i").schema)
 
 
 def quality_checks(wh: Warehouse, staging: Staging, at: datetime) -> list[dict]:

@@ -143,8 +143,8 @@ TABLES = {
         TableSpec("admission_rejects", ADMISSION_REJECTS, "append"),
         TableSpec("procedure_rejects", PROCEDURE_REJECTS, "append"),
         TableSpec("quarantine", QUARANTINE, "append"),
-        TableSpec("load_control", LOAD_CONTROL, "append"),
-        TableSpec("data_quality_audit", QUALITY_AUDIT, "append"),
+        TableSpec("load_control", LOAD_CONTROL, "log"),
+        TableSpec("data_quality_audit", QUALITY_AUDIT, "log"),
         TableSpec("stream_batches", STREAM_BATCHES, "append"),
         TableSpec("daily_hospital_metrics", DAILY_METRICS, "period", ("metric_date",), period_col="metric_date", sort_by=("metric_date",)),
         TableSpec("department_performance", DEPARTMENT_PERFORMANCE, "period", ("department", "metric_month"), period_col="metric_month", sort_by=("metric_month",)),

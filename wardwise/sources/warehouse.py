@@ -10,6 +10,11 @@ as it was.  How a table's committed folders combine depends on its mode:
 ``append``    all committed folders together (insert-only facts, logs)
 ``upsert``    all folders since the last snapshot; per key the row of the latest run wins
 ``period``    per period (a day or a month) the latest folder that replaced it
+``log``       an append-only log written straight into the table folder
+
+A log needs no commit record: each append is one Spark write, which only
+becomes visible when the write job commits.  A fork reads its parent's log
+folders as well as its own.
 """
 
 from __future__ import annotations
@@ -66,6 +71,8 @@ class Warehouse:
     specs: dict[str, TableSpec]
     commits: list[Commit] = field(default_factory=list)
     _next_run: int = 1
+    log_roots: list[str] = field(default_factory=list)
+    _written_logs: set = field(default_factory=set)
 
     # ------------------------------------------------------------------ open
     @classmethod
@@ -79,6 +86,14 @@ class Warehouse:
         wh.commits = sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.seq)
         if wh.commits:
             wh._next_run = max(c.run_id for c in wh.commits) + 1
+        wh.log_roots = [wh.root]
+        for name, spec in specs.items():
+            if spec.mode == "log":
+                try:
+                    spark.read.schema(spec.schema).parquet(f"{wh.root}/{name}").limit(1).collect()
+                    wh._written_logs.add((wh.root, name))
+                except AnalysisException:
+                    pass
         return wh
 
     @property
@@ -94,6 +109,8 @@ class Warehouse:
         other = Warehouse(spark=self.spark, root=root.rstrip("/"), specs=self.specs)
         other.commits = list(self.commits)
         other._next_run = self._next_run
+        other.log_roots = [*self.log_roots, other.root]
+        other._written_logs = set(self._written_logs)
         if other.commits:
             other._append_commit_rows(other.commits)
         return other
@@ -135,9 +152,19 @@ class Warehouse:
         return self.read(table)
 
     def append_rows(self, table: str, rows: list[tuple], at: datetime) -> None:
-        """Append literal rows (log records) to an append-mode table."""
+        """Append literal rows (log records) to an append-mode or log table."""
+        spec = self.specs[table]
+        df = self.spark.createDataFrame(rows, spec.schema)
+        if spec.mode == "log":
+            self.append_log(table, df)
+        else:
+            self.write(table, df, at)
+
+    def append_log(self, table: str, df: DataFrame) -> None:
         spec = self.specs[table]
-        self.write(table, self.spark.createDataFrame(rows, spec.schema), at)
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        out.coalesce(1).write.mode("append").parquet(f"{self.root}/{table}")
+        self._written_logs.add((self.root, table))
 
     def _append_commit_rows(self, commits: list[Commit]) -> None:
         df = self.spark.createDataFrame([tuple(c.__dict__.values()) for c in commits], COMMIT_SCHEMA)
@@ -159,6 +186,9 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table as committed."""
         spec = self.specs[table]
+        if spec.mode == "log":
+            paths = [f"{r}/{table}" for r in self.log_roots if (r, table) in self._written_logs]
+            return self._read_paths(spec, paths) if paths else self._empty(spec)
         commits = self.table_commits(table)
         if not commits:
             return self._empty(spec)
