@@ -19,6 +19,7 @@ folders as well as its own.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import reduce
@@ -80,7 +81,7 @@ class Warehouse:
         """Open (or start) a warehouse under ``root``, reading its commit log."""
         wh = cls(spark=spark, root=root.rstrip("/"), specs=specs)
         try:
-            rows = spark.read.schema(COMMIT_SCHEMA).parquet(wh._commit_log).collect()
+            rows = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(wh._commit_log).collect()
         except AnalysisException:
             rows = []
         wh.commits = sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.seq)
@@ -90,7 +91,7 @@ class Warehouse:
         for name, spec in specs.items():
             if spec.mode == "log":
                 try:
-                    spark.read.schema(spec.schema).parquet(f"{wh.root}/{name}").limit(1).collect()
+                    spark.read.schema(spec.schema).option("recursiveFileLookup", "true").parquet(f"{wh.root}/{name}").limit(1).collect()
                     wh._written_logs.add((wh.root, name))
                 except AnalysisException:
                     pass
@@ -163,12 +164,13 @@ class Warehouse:
     def append_log(self, table: str, df: DataFrame) -> None:
         spec = self.specs[table]
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-        out.coalesce(1).write.mode("append").parquet(f"{self.root}/{table}")
+        # Each append is a new folder: appending into one folder re-lists it every time.
+        out.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{table}/{uuid.uuid4().hex}")
         self._written_logs.add((self.root, table))
 
     def _append_commit_rows(self, commits: list[Commit]) -> None:
         df = self.spark.createDataFrame([tuple(c.__dict__.values()) for c in commits], COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self._commit_log)
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{self._commit_log}/{commits[-1].seq:010d}-{uuid.uuid4().hex[:8]}")
 
     # ------------------------------------------------------------------ read
     def _empty(self, spec: TableSpec) -> DataFrame:
@@ -188,7 +190,9 @@ class Warehouse:
         spec = self.specs[table]
         if spec.mode == "log":
             paths = [f"{r}/{table}" for r in self.log_roots if (r, table) in self._written_logs]
-            return self._read_paths(spec, paths) if paths else self._empty(spec)
+            if not paths:
+                return self._empty(spec)
+            return self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true").parquet(*paths)
         commits = self.table_commits(table)
         if not commits:
             return self._empty(spec)
