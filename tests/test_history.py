@@ -42,3 +42,17 @@ def test_history_laws(spark):
         assert [v.is_current for v in versions] == [False] * (len(versions) - 1) + [True]
         for a, b in zip(versions, versions[1:]):
             assert (b.effective_start_date - a.effective_end_date).total_seconds() == 1
+
+
+def test_compaction_keeps_the_upsert_state(spark):
+    from datetime import timedelta
+
+    from golden import CAL, RUN_1, run_two_rows, staging
+    from wardwise.plans.pipeline import compact_if_needed, run_full_etl
+
+    wh = open_warehouse(spark, scratch_path(spark, "compact"))
+    run_full_etl(wh, staging(spark, run_two_rows()), RUN_1, calendar=CAL)
+    run_full_etl(wh, staging(spark, run_two_rows()), RUN_1 + timedelta(days=1), calendar=CAL)
+    before = sorted(wh.read("fact_admission").collect())
+    assert compact_if_needed(wh, "fact_admission", RUN_1, limit=1)
+    assert sorted(wh.read("fact_admission").collect()) == before

@@ -299,7 +299,8 @@ def null_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     wh = new_warehouse(spark, "checks")
     quality_checks(wh, staging(spark, sf_dir), NIGHTLY)
-    return wh.read("data_quality_audit").drop("audit_id")
+    audit = wh.read("data_quality_audit").drop("audit_id")
+    return audit.withColumn("record_count", F.col("record_count").cast("long"))
 
 
 def contract_check(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Every load follows one outline: read the feed's watermark, log RUNNING, take
 the staged rows in ``(watermark, load_ts]``, keep the latest row per business
 key, compute the changed rows as one plan, write them to a new run folder,
-commit, then log SUCCESS with the count.  An error logs FAILED and re-raises;
+commit, then log SUCCESS with the count.  An empty slice writes nothing and
+logs SUCCESS with 0.  An error logs FAILED and re-raises;
 the table and the watermark stay as they were.
 """
 
@@ -88,6 +89,8 @@ def load_dimension(
 
     def body(mark: datetime) -> tuple[int, int]:
         rows = staged_slice(staged, mark, load_ts)
+        if rows.isEmpty():
+            return 0, 0
         latest = latest_per_key(rows, bk).select(bk, *attrs)
         result = scd2_merge(wh.read(table), latest, bk, sk, attrs, tracked or [], load_ts, null_safe)
         run = wh.new_run()
@@ -193,6 +196,8 @@ def load_admissions(wh: Warehouse, control: LoadControl, staged: DataFrame, load
 
     def body(mark: datetime) -> tuple[int, int]:
         rows = staged_slice(staged, mark, load_ts)
+        if rows.isEmpty():
+            return 0, 0
         latest = latest_per_key(rows, "admission_id")
         fact = wh.read("fact_admission")
         known = fact.select(F.col("admission_id").alias("__aid"))
@@ -263,6 +268,8 @@ def load_procedures(wh: Warehouse, control: LoadControl, staged: DataFrame, load
 
     def body(mark: datetime) -> tuple[int, int]:
         rows = staged_slice(staged, mark, load_ts)
+        if rows.isEmpty():
+            return 0, 0
         latest = latest_per_key(rows, "procedure_id")
         fact = wh.read("fact_procedure")
         known = fact.select(F.col("procedure_id").alias("__id"))

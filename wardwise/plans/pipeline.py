@@ -148,6 +148,23 @@ def replace_periods(wh: Warehouse, table: str, rows: DataFrame, periods: list[da
     return wh.spark.read.schema(spec.schema).parquet(path)
 
 
+COMPACT_AFTER = 8
+
+
+def compact_if_needed(wh: Warehouse, table: str, at: datetime, limit: int = COMPACT_AFTER) -> bool:
+    """Fold an upsert table into a new snapshot once it has ``limit`` live deltas.
+
+    Readers of an upsert table deduplicate across its live folders; folding
+    keeps that shuffle from growing with the number of loads.
+    """
+    commits = wh.table_commits(table)
+    base = max((i for i, c in enumerate(commits) if c.mode == "snapshot"), default=0)
+    if len(commits) - base <= limit:
+        return False
+    wh.compact(table, at)
+    return True
+
+
 def run_full_etl(
     wh: Warehouse,
     staging: Staging,
@@ -175,6 +192,7 @@ def run_full_etl(
         step = STEP_FACTS
         for feed in ("admissions", "procedures"):
             report.loads.append(loaders[feed](wh, control, staging, load_ts, calendar))
+        compact_if_needed(wh, "fact_admission", load_ts)
         step = STEP_MARTS
         refresh_daily_metrics(wh, load_ts.date(), load_ts)
         refresh_department_performance(wh, load_ts.date(), load_ts)
