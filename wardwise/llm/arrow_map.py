@@ -13,18 +13,29 @@ from pyspark.sql.types import _parse_datatype_string
 from wardwise.session import checkpoint_root, scratch_path
 
 BROADCAST_ROWS = 1_000_000
+#: Rows of an Arrow batch that are Python objects at a time.
+SLICE = 500
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches; memory that is free by then goes back to the system."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, SLICE):
+            yield batch.slice(k, SLICE)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def map_rows(df: DataFrame, func: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``func`` with the values of each row; every tuple that it yields is a row of the result.
 
-    A batch of results is sent on after each Arrow batch of input, so a task
-    holds one batch at a time.
+    Results are sent on after every few rows, so a task holds one batch of
+    input at a time.
     """
     fields = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [row for values in zip(*(c.to_pylist() for c in batch.columns), strict=True) for row in func(*values)]
             columns = zip(*rows, strict=True) if rows else [[] for _ in fields]
             yield pa.RecordBatch.from_arrays(
@@ -38,7 +49,7 @@ def groups_in_order(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[
     """Runs of rows that are equal in their first ``n_keys`` columns, across batch borders."""
     key: tuple | None = None
     rows: list[tuple] = []
-    for batch in batches:
+    for batch in slices(batches):
         for values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if values[:n_keys] != key:
                 if key is not None:

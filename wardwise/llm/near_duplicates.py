@@ -21,7 +21,7 @@ TREES = 20
 DEPTH = 8
 RECALL = 0.999
 #: Rows of one group that a task compares with each other or with another block.
-BLOCK = 2048
+BLOCK = 1024
 #: Estimates from TREES * DEPTH hashes that lie four deviations under the threshold are not looked at.
 ESTIMATE = THRESHOLD - 4 * math.sqrt(THRESHOLD * (1 - THRESHOLD) / (TREES * DEPTH))
 
@@ -130,7 +130,7 @@ def verified(rows: list[tuple], across: bool) -> Iterator[tuple]:
     often = np.bincount(column)[column] > 1
     column, owner = np.unique(column[often], return_inverse=True)[1], owner[often]
     shared = np.zeros((len(rows), len(rows)), np.float32)
-    step = 4096
+    step = 2048
     edges = np.searchsorted(column, np.arange(0, (column[-1] + 1 if len(column) else 0) + step, step))
     for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
         part = np.zeros((len(rows), step), np.float32)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardwise.llm.arrow_map import map_rows
+from wardwise.llm.arrow_map import map_rows, slices
 from wardwise.llm.words import code_points, covered, not_blank, repeated_runs, words_of
 
 SYMBOLS = "#*$%&|<>"
@@ -90,7 +90,7 @@ def passing(docs: DataFrame, text_col: str = "text") -> DataFrame:
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array([measure(text).kept for text in batch.column(at).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

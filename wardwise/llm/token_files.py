@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wardwise.llm.arrow_map import saved
+from wardwise.llm.arrow_map import saved, slices
 from wardwise.session import scratch_path
 
 LENGTH = 2048
 #: Sequences in each record batch but the last of a file.
 BATCH = 128
 END_ID = 0
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 150_000
 
 _MANY_BLANKS = re.compile(r"\s\s(?:\s|\Z)")
 #: A word and the ASCII punctuation behind it, but for apostrophes, which may belong to a word.
@@ -143,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col:
                 ]
                 writer.write_batch(pa.RecordBatch.from_arrays(arrays, schema=schema))
 
-            for batch in batches:
+            for batch in slices(batches):
                 for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     first, any_row = first if any_row else doc, True
                     begun.append((doc, len(waiting) // width))
