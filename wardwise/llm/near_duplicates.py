@@ -72,11 +72,11 @@ def in_cells(df: DataFrame, group: str, size: str) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     df = df.withColumn("other", other)
     cell = F.least("block", "other") * F.lit(1 << 20) + F.greatest("block", "other")
-    return df.withColumn("cell", cell.cast("long")).drop("other", size)
+    return df.withColumn("cell", cell.cast("long")).drop("other")
 
 
-def by_cell(df: DataFrame, group: str, work: Callable[[list[tuple], bool], Iterator[tuple]], schema: str) -> DataFrame:
-    """Call ``work`` with the rows of each cell (block, id and the rest) and whether it joins two blocks."""
+def by_cell(df: DataFrame, group: str, rest: tuple[str, ...], work: Callable[[list[tuple], bool], Iterator[tuple]], schema: str) -> DataFrame:
+    """Call ``work`` with the rows of each cell (block, id and ``rest``) and whether it joins two blocks."""
     names = [c.split()[0] for c in schema.split(", ")]
     types = [{"long": pa.int64()}[c.split()[1]] for c in schema.split(", ")]
 
@@ -93,32 +93,39 @@ def by_cell(df: DataFrame, group: str, work: Callable[[list[tuple], bool], Itera
         columns = zip(*rows, strict=True) if rows else [[] for _ in names]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
-    rest = [c for c in df.columns if c not in (group, "cell", "block", "id")]
     return df.select(group, "cell", "block", "id", *rest).repartition(group, "cell").sortWithinPartitions(group, "cell").mapInArrow(run, schema)
 
 
-def trees_of(ids: list[int], similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Edges that connect whatever ``similar`` connects; a row is compared only with rows not reached so far."""
+def groups_of(ids: list[int], similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Each id that ``similar`` connects to a lesser one, with the least it is connected to.
+
+    A row is compared only with rows not reached so far.
+    """
     left = np.arange(len(ids))
     while len(left):
-        reached, left = [left[0]], left[1:]
-        while reached and len(left):
-            at = reached.pop()
+        group, left = [left[0]], left[1:]
+        for at in group:  # grows on the way
+            if not len(left):
+                break
             found = similar(at, left)
-            for k in left[found]:
-                yield ids[k], ids[at]
-            reached += left[found].tolist()
+            group += left[found].tolist()
             left = left[~found]
+        root = min(ids[k] for k in group)
+        yield from ((ids[k], root) for k in group if ids[k] != root)
 
 
 def alike(rows: list[tuple], _: bool) -> Iterator[tuple]:
-    """Edges between rows whose signatures agree in enough places."""
+    """Rows whose signatures agree in enough places, tied to the least of them."""
     signed = np.stack([np.frombuffer(r[2], np.uint32) for r in rows])
-    return trees_of([r[1] for r in rows], lambda at, left: (signed[left] == signed[at]).mean(axis=1) >= ESTIMATE)
+    return groups_of([r[1] for r in rows], lambda at, left: (signed[left] == signed[at]).mean(axis=1) >= ESTIMATE)
 
 
 def verified(rows: list[tuple], across: bool) -> Iterator[tuple]:
-    """Exact similarities within a cell: for each row the number of its links, and edges that connect linked rows."""
+    """Exact similarities within a cell: for each row the number of its links, and the least row that links connect it to.
+
+    The last column tells whether the family has other cells, which may
+    connect further rows.
+    """
     block, ids = np.array([r[0] for r in rows]), [r[1] for r in rows]
     sets, weights = [np.frombuffer(r[2], np.uint64) for r in rows], np.array([r[3] for r in rows])
     sizes = np.array([len(s) for s in sets])
@@ -143,8 +150,9 @@ def verified(rows: list[tuple], across: bool) -> Iterator[tuple]:
     if across:
         linked &= block[:, None] != block
     links = linked @ weights
-    yield from ((ids[k], ids[k], int(links[k])) for k in np.flatnonzero(links))
-    yield from ((a, b, 0) for a, b in trees_of(ids, lambda at, left: linked[at, left]))
+    split = int(rows[0][4] > BLOCK)
+    yield from ((ids[k], ids[k], int(links[k]), split) for k in np.flatnonzero(links))
+    yield from ((a, b, 0, split) for a, b in groups_of(ids, lambda at, left: linked[at, left]))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -182,7 +190,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = paths.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
     met = saved(paths.join(crowded, "path"), "paths")
     signatures = worded.select(F.col("doc_id").alias("id"), "signed").join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    rough = by_cell(in_cells(met.join(signatures, "id"), "path", "n"), "path", alike, "a long, b long")
+    rough = by_cell(in_cells(met.join(signatures, "id"), "path", "n"), "path", ("signed",), alike, "a long, b long")
     families = connected_components(rough)
     families = saved(families.union(families.select("root", "root").distinct()).toDF("id", "family"), "families")
 
@@ -194,9 +202,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sets = map_rows(rows.where("doc_id is not null"), runs, "id long, runs binary").join(families, "id").dropDuplicates(["id"])
     sized = sets.join(families.groupBy("family").agg(F.count("*").alias("n")), "family").join(texts.select("id", "copies"), "id")
-    found = saved(by_cell(in_cells(sized, "family", "n"), "family", verified, "a long, b long, links long"), "links")
+    found = saved(by_cell(in_cells(sized, "family", "n"), "family", ("runs", "copies", "n"), verified, "a long, b long, links long, split long"), "links")
     links = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
-    classes = connected_components(found.select("a", "b")).toDF("id", "root")
+    classes = found.where("split = 0 and a != b").select("a", "b").union(connected_components(found.where("split = 1").select("a", "b"))).toDF("id", "root")
 
     judged = texts.join(links, "id", "left").join(classes, "id", "left")
     judged = judged.select("set_a", "set_b", F.coalesce("root", "id").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
