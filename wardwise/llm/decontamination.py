@@ -12,8 +12,9 @@ from wardwise.llm.arrow_map import map_rows, saved, without_ids
 from wardwise.llm.id_filter import build_filter
 from wardwise.llm.words import Words, alphanumeric, code_points, windows, words_of
 
-#: Places of the words that count in each seed; the others may differ.
-SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 5, 6), (0, 1, 3, 4, 6, 7))
+#: Places of the words that count in each seed; the others may differ.  Of 13
+#: words, any two may be replaced and one of these seeds still fits somewhere.
+SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 4, 6), (0, 1, 3, 4, 5, 6))
 #: An overlap counts from this many words, or from the whole item if it is shorter.
 LEAST_WORDS = 13
 #: Share of equal words in an overlap.

@@ -77,23 +77,22 @@ def flight(units: list[tuple[int, float, int]]) -> Iterator[tuple[int, float]]:
 def landing(units: list[tuple[int, float, int]]) -> Iterator[tuple[int, float]]:
     """Settle the last open units so that the number of words changes least.
 
-    What rounding them adds or takes is then evened out by one exchange of a
-    taken document for another, which leaves the number of documents alone.
+    What rounding them adds or takes is then evened out by exchanging taken
+    documents for others, which leaves the number of documents alone.
     """
     settled = dict(flight(units))
-    last = [k for k, p in settled.items() if 0 < p < 1]
     expected = sum(size * p for size, p, _ in units)
-    for k in last:
-        settled[k] = float(round(settled[k]))
-    sizes, taken = np.array([u[0] for u in units], float), np.array([settled[k] for k in range(len(units))]) > 0
-    over = sizes[taken].sum() - expected
-    out, into = np.flatnonzero(taken), np.flatnonzero(~taken)
-    if len(out) and len(into):
+    sizes = np.array([u[0] for u in units], float)
+    taken = np.array([round(settled[k]) for k in range(len(units))]) > 0
+    for _ in range(SPARE):
+        over = sizes[taken].sum() - expected
+        out, into = np.flatnonzero(taken), np.flatnonzero(~taken)
         after = np.abs(over - sizes[out][:, None] + sizes[into])
+        if not after.size or after.min() >= abs(over):
+            break
         i, j = np.unravel_index(after.argmin(), after.shape)
-        if after[i, j] < abs(over):
-            settled[int(out[i])], settled[int(into[j])] = 0.0, 1.0
-    yield from settled.items()
+        taken[out[i]], taken[into[j]] = False, True
+    yield from enumerate(taken.astype(float).tolist())
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:

@@ -150,7 +150,7 @@ def verified(rows: list[tuple], across: bool) -> Iterator[tuple]:
     if across:
         linked &= block[:, None] != block
     links = linked @ weights
-    split = int(rows[0][4] > BLOCK)
+    split = rows[0][4]
     yield from ((ids[k], ids[k], int(links[k]), split) for k in np.flatnonzero(links))
     yield from ((a, b, 0, split) for a, b in groups_of(ids, lambda at, left: linked[at, left]))
 
@@ -202,7 +202,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sets = map_rows(rows.where("doc_id is not null"), runs, "id long, runs binary").join(families, "id").dropDuplicates(["id"])
     sized = sets.join(families.groupBy("family").agg(F.count("*").alias("n")), "family").join(texts.select("id", "copies"), "id")
-    found = saved(by_cell(in_cells(sized, "family", "n"), "family", ("runs", "copies", "n"), verified, "a long, b long, links long, split long"), "links")
+    sized = sized.withColumn("split", (F.col("n") > BLOCK).cast("long"))
+    found = saved(by_cell(in_cells(sized, "family", "n"), "family", ("runs", "copies", "split"), verified, "a long, b long, links long, split long"), "links")
     links = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     classes = found.where("split = 0 and a != b").select("a", "b").union(connected_components(found.where("split = 1").select("a", "b"))).toDF("id", "root")
 
