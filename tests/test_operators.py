@@ -19,9 +19,19 @@ def test_latest_row_breaks_ties_on_all_columns(spark):
     assert got == [("a", t, "x"), ("b", t, None)]
 
 
-@pytest.mark.parametrize("rows_per_partition", [3, 1000])
-def test_rank_rows_equals_a_global_row_number(spark, monkeypatch, rows_per_partition):
-    monkeypatch.setattr(keys, "ROWS_PER_PARTITION", rows_per_partition)
+@pytest.mark.parametrize("coalesce", ["false", "true"])
+def test_rank_rows_equals_a_global_row_number(spark, coalesce):
+    """Over several ranges and over one."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesce)
+    try:
+        check_ranks(spark)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def check_ranks(spark):
     df = spark.range(0, 200).select(F.format_string("K%05d", (F.col("id") * 7919) % 200).alias("k"))
     ranked, n = keys.rank_rows(df, "k", "key", start=10)
     expected = df.select("k", (F.row_number().over(Window.orderBy("k")) + 10).alias("key"))

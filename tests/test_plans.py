@@ -28,3 +28,22 @@ def test_report_plan_is_jvm_only(spark, capsys, name):
 def test_trailing_window_reaches_the_fact_scan(spark, capsys):
     plan = plan_text(jobs.top_procedures(spark, data_dir("sf0.001")), capsys)
     assert "GreaterThanOrEqual(procedure_date_key,20240702)" in plan
+
+
+def test_date_filter_reaches_the_stay_fact_after_two_loads(spark, capsys):
+    wh = jobs.two_run_warehouse(spark, data_dir("sf0.001"))
+    assert len(wh.table_commits("fact_admission")) > 1
+    stays = wh.read("fact_admission").filter("admission_date_key >= 20240702").select("admission_id")
+    assert "GreaterThanOrEqual(admission_date_key,20240702)" in plan_text(stays, capsys)
+
+
+def test_daily_backfill_has_one_row_per_day(spark):
+    rows = jobs.daily_metrics_corrected(spark, data_dir("sf0.001"))
+    assert rows.count() == rows.select("metric_date").distinct().count() == 1461
+
+
+def test_reports_are_readable_by_name(spark):
+    sizes = {r.view_name: r.record_count for r in jobs.report_views(spark, data_dir("sf0.001")).collect()}
+    assert len(sizes) == 6 and sizes["v_load_status"] == 4
+    assert sizes["v_department_revenue"] == jobs.department_revenue(spark, data_dir("sf0.001")).count() > 0
+    assert spark.table("v_top_procedures").columns == jobs.top_procedures(spark, data_dir("sf0.001")).columns

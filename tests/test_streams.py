@@ -61,3 +61,17 @@ def test_restart_and_cuts_give_the_same_fact(spark, staged):
     adm.filter(F.col("load_timestamp") >= cut).write.parquet(f"{folder}/part=2")
     run_stream(spark, folder, ADMISSIONS_RAW, AdmissionStreamSink(wh, CAL), checkpoint, max_files=1)
     assert _facts(wh) == _facts(whole)
+
+
+def test_a_new_checkpoint_loads_its_feed(spark, staged):
+    adm = staged.frame("admissions_raw")
+    cut = datetime(2023, 1, 1)
+    wh = _dims(spark, staged)
+    for name, part in (("early", adm.filter(F.col("load_timestamp") < cut)), ("late", adm.filter(F.col("load_timestamp") >= cut))):
+        folder = scratch_path(spark, f"stream-{name}")
+        part.write.parquet(folder)
+        for _ in range(2):  # the second start finds nothing new
+            run_stream(spark, folder, ADMISSIONS_RAW, AdmissionStreamSink(wh, CAL), f"{wh.root}/_checkpoints/{name}")
+    whole = _dims(spark, staged)
+    AdmissionStreamSink(whole, CAL)(adm, 0)
+    assert _facts(wh) == _facts(whole)

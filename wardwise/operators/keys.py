@@ -8,51 +8,41 @@ each partition's offset.  The result equals a global ``row_number``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_PARTITION = 2_000_000
-
-
-def _max_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from wardwise.session import checkpoint_root
 
 
 def rank_rows(df: DataFrame, order_by: str | Sequence[str], rank_col: str, start: int = 0) -> tuple[DataFrame, int]:
     """Add ``rank_col`` = start + 1, start + 2, ... following ``order_by`` ascending.
 
     Returns the numbered rows and their count.  The order must be total
-    (unique values), as business keys are.  With more than one partition the
-    ordered rows are checkpointed, so later actions see the same numbering
-    even if tasks are retried.
+    (unique values), as business keys are.  Spark chooses the number of ranges
+    by the size of the data.  The ordered rows are checkpointed, so later
+    actions see the same numbering even if tasks are retried.
     """
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    n = df.count()
-    if n == 0:
-        return df.withColumn(rank_col, F.lit(None).cast("long")), 0
-    parts = max(1, min(_max_partitions(df), math.ceil(n / ROWS_PER_PARTITION)))
-    if parts == 1:
-        # One partition of a checked size: sorting it there is the whole job.
-        ordered = df.repartition(1).sortWithinPartitions(*order)
-        return ordered.withColumn(rank_col, F.monotonically_increasing_id() + F.lit(start + 1)), n
+    checkpoint_root(df.sparkSession)
     ordered = (
-        df.repartitionByRange(parts, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     counts = dict(ordered.groupBy("__pid").count().collect())
+    if not counts:
+        return df.withColumn(rank_col, F.lit(None).cast("long")), 0
     offsets, running = [], start
     for pid in range(max(counts) + 1):
         offsets.append(running)
         running += counts.get(pid, 0)
     offset_of = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__pid") + 1)
     local = F.col("__pos") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    return ordered.withColumn(rank_col, offset_of + local + 1).drop("__pid", "__pos"), n
+    return ordered.withColumn(rank_col, offset_of + local + 1).drop("__pid", "__pos"), running - start
 
 
 def assign_keys(

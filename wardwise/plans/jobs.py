@@ -293,6 +293,15 @@ def quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.quality_summary(audit, AS_OF, days=7)
 
 
+def report_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Register the report views over the nightly warehouse; returns how many rows each has, read by its name."""
+    from wardwise.plans.views import register_report_views
+
+    audit = spark.read.parquet(f"{sf_dir.rstrip('/')}/quality_audit_log.parquet")
+    names = register_report_views(nightly_warehouse(spark, sf_dir), _control_log(spark, sf_dir), audit, DEFAULT_CALENDAR, AS_OF)
+    return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS view_name, count(*) AS record_count FROM {name}" for name in names))
+
+
 def null_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the three null-key checks into a new audit log; returns the audit rows."""
     from wardwise.plans.pipeline import quality_checks
@@ -351,7 +360,8 @@ def daily_metrics_corrected(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = reports.daily_metrics_by_admission_day(wh.read("fact_admission"), wh.read("fact_procedure"), FIRST_DAY, LAST_DAY, NIGHTLY)
     days = [date.fromordinal(o) for o in range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)]
     replace_periods(wh, "daily_hospital_metrics", rows, days, NIGHTLY)
-    return wh.read("daily_hospital_metrics")
+    # The nightly run's own day lies behind the backfilled ones and counts stays otherwise.
+    return wh.read("daily_hospital_metrics").filter(F.col("metric_date").between(FIRST_DAY, LAST_DAY))
 
 
 def department_performance(spark: SparkSession, sf_dir: str, month: date = date(2024, 12, 1)) -> DataFrame:

@@ -114,7 +114,7 @@ QUALITY_AUDIT = _schema(
     ("error_details", S), ("check_date", TS),
 )
 
-STREAM_BATCHES = _schema(("stream_name", S), ("batch_id", L), ("committed_at", TS))
+STREAM_BATCHES = _schema(("stream_name", S), ("query_id", S), ("batch_id", L), ("committed_at", TS))
 
 MONEY_TOTAL = T.DecimalType(15, 2)
 DAILY_METRICS = _schema(
@@ -138,7 +138,7 @@ TABLES = {
     for spec in [
         TableSpec("dim_patient", DIM_PATIENT, "snapshot", ("patient_key",), sort_by=("patient_id",)),
         TableSpec("dim_doctor", DIM_DOCTOR, "snapshot", ("doctor_key",), sort_by=("doctor_id",)),
-        TableSpec("fact_admission", FACT_ADMISSION, "upsert", ("admission_id",), sort_by=("admission_date_key",)),
+        TableSpec("fact_admission", FACT_ADMISSION, "upsert", ("admission_id",), fixed=("admission_date_key",), sort_by=("admission_date_key",)),
         TableSpec("fact_procedure", FACT_PROCEDURE, "append", ("procedure_id",), sort_by=("procedure_date_key",)),
         TableSpec("admission_rejects", ADMISSION_REJECTS, "append"),
         TableSpec("procedure_rejects", PROCEDURE_REJECTS, "append"),

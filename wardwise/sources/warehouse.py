@@ -50,6 +50,8 @@ class TableSpec:
     schema: T.StructType
     mode: str  # snapshot | append | upsert | period
     key: tuple[str, ...] = ()
+    #: Upsert tables: columns that never change after a key's first row.
+    fixed: tuple[str, ...] = ()
     period_col: str | None = None
     sort_by: tuple[str, ...] = ()
 
@@ -212,10 +214,11 @@ class Warehouse:
         rows = self._read_paths(spec, [c.path for c in live], with_run=True)
         if len(live) == 1:
             return rows.drop(RUN_COL)
-        names = [f.name for f in spec.schema.fields]
-        packed = F.struct(F.col(RUN_COL), *[F.col(n) for n in names])
-        latest = rows.groupBy(*spec.key).agg(F.max(packed).alias("__row"))
-        return latest.select(*[F.col(f"__row.{n}").alias(n) for n in names])
+        # Fixed columns are grouped by, so that filters on them reach the scan.
+        names, grouped = [f.name for f in spec.schema.fields], (*spec.key, *spec.fixed)
+        packed = F.struct(F.col(RUN_COL), *[F.col(n) for n in names if n not in grouped])
+        latest = rows.groupBy(*grouped).agg(F.max(packed).alias("__row"))
+        return latest.select(*[F.col(n if n in grouped else f"__row.{n}").alias(n) for n in names])
 
     def _read_periods(self, spec: TableSpec, commits: list[Commit]) -> DataFrame:
         winner: dict[str, Commit] = {}

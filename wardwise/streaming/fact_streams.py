@@ -32,16 +32,23 @@ class _Sink:
     def __init__(self, wh: Warehouse, calendar: Calendar):
         self.wh = wh
         self.calendar = calendar
+        self.checkpoint: str | None = None
+
+    def query_id(self) -> str:
+        """The identity that Spark keeps in a stream's checkpoint; another checkpoint counts its batches from 0 again."""
+        if self.checkpoint is None:
+            return ""
+        return self.wh.spark.read.schema("id string").json(f"{self.checkpoint}/metadata").first().id
 
     def done(self, batch_id: int) -> bool:
         seen = self.wh.read("stream_batches").filter(
-            (F.col("stream_name") == self.stream_name) & (F.col("batch_id") == batch_id)
+            (F.col("stream_name") == self.stream_name) & (F.col("query_id") == self.query_id()) & (F.col("batch_id") == batch_id)
         )
         return seen.limit(1).count() > 0
 
     def publish(self, batch_id: int, tables: dict[str, DataFrame], at: datetime) -> None:
         run = self.wh.new_run()
-        marker = self.wh.spark.createDataFrame([(self.stream_name, batch_id, at)], self.wh.specs["stream_batches"].schema)
+        marker = self.wh.spark.createDataFrame([(self.stream_name, self.query_id(), batch_id, at)], self.wh.specs["stream_batches"].schema)
         paths = {t: self.wh.stage(t, df, run) for t, df in tables.items()}
         paths["stream_batches"] = self.wh.stage("stream_batches", marker, run)
         self.wh.commit(run, paths, at)
@@ -160,6 +167,7 @@ def run_stream(spark: SparkSession, source: str, schema, sink: _Sink, checkpoint
     Progress lives in ``checkpoint``; starting again with the same checkpoint
     resumes after the last completed micro-batch.
     """
+    sink.checkpoint = checkpoint
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
