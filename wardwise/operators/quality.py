@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwise.functions.dates import boundaries_crossed, ts_lit
@@ -110,6 +110,36 @@ def contract_check(df: DataFrame, table: str, widths: dict[str, int], required:
     )
 
 
+def broken_columns(columns: Sequence[str], widths: dict[str, int], required: Sequence[str]) -> Column:
+    """Comma-separated names of a row's columns that are too long or missing, in column order; NULL if none."""
+    def broken(name: str) -> Column:
+        too_long = F.length(name) > widths[name] if name in widths else F.lit(False)
+        return too_long | F.col(name).isNull() if name in required else too_long
+
+    names = F.concat_ws(",", *[F.when(broken(c), c) for c in columns if c in widths or c in required])
+    return F.when(names != "", names)
+
+
+def load_attempts(log: DataFrame) -> DataFrame:
+    """Every load attempt of a load-control log with its end, outcome and duration.
+
+    An attempt is a RUNNING row; the feed's next row ends it if that is SUCCESS or
+    FAILED.  Otherwise the attempt never finished and has no end.  The window is
+    partitioned by feed: the log holds a few rows per feed and run.
+    """
+    by_feed = Window.partitionBy("table_name").orderBy("updated_date")
+    after = F.lead(F.struct("load_status", "updated_date", "records_loaded")).over(by_feed)
+    attempts = log.withColumn("__next", after).filter(F.col("load_status") == "RUNNING")
+    ended = F.col("__next.load_status").isin("SUCCESS", "FAILED")
+    started, finished = F.col("updated_date"), F.when(ended, F.col("__next.updated_date"))
+    return attempts.select(
+        "table_name", started.alias("started_at"), finished.alias("finished_at"),
+        F.when(ended, F.col("__next.load_status")).otherwise("UNFINISHED").alias("outcome"),
+        boundaries_crossed("second", started, finished).cast("long").alias("duration_seconds"),
+        F.when(ended, F.col("__next.records_loaded")).cast("int").alias("records_loaded"),
+    )
+
+
 def duplicate_check(df: DataFrame, table: str, key: str) -> DataFrame:
     """Keys held by more than one row: rows, distinct rows, exact repeats, deliveries.
 

@@ -124,11 +124,6 @@ def scd2_merge(
     return MergeResult(snapshot=snapshot, inserted=inserted, versioned=versioned)
 
 
-def scd2_history(dim: DataFrame, business_key: str, value) -> DataFrame:
-    """All versions of one key in start order."""
-    return dim.filter(F.col(business_key) == F.lit(value)).orderBy("effective_start_date")
-
-
 def scd2_versions(dim: DataFrame, business_key: str) -> DataFrame:
     """Version number (from 1, by start) and version count per key.
 
@@ -143,6 +138,22 @@ def scd2_versions(dim: DataFrame, business_key: str) -> DataFrame:
     )
 
 
+def version_at(rows: DataFrame, dim: DataFrame, business_key: str, at: str, columns: dict[str, str]) -> DataFrame:
+    """Each row with values of its key's version valid at the time in column ``at``.
+
+    A version holds from its start until the next one starts.  ``columns`` maps
+    the dimension's columns to the names they get; they are NULL before a key's
+    first version.  At most one version matches, so rows never multiply.
+    """
+    until = F.lead("effective_start_date").over(Window.partitionBy(business_key).orderBy("effective_start_date"))
+    versions = dim.select(
+        F.col(business_key).alias("__vk"), F.col("effective_start_date").alias("__from"), until.alias("__until"),
+        *[F.col(c).alias(name) for c, name in columns.items()],
+    )
+    valid = (F.col(at) >= F.col("__from")) & (F.col("__until").isNull() | (F.col(at) < F.col("__until")))
+    return rows.join(versions, (rows[business_key] == F.col("__vk")) & valid, "left").drop("__vk", "__from", "__until")
+
+
 def run_of(ts: Column, schedule: Sequence[datetime]) -> Column:
     """The first scheduled run at or after ``ts``; NULL after the last run."""
     runs = F.array(*[ts_lit(r) for r in sorted(schedule)])

@@ -45,19 +45,36 @@ class LoadControl:
         return mark or SEED_DATE
 
     def mark(self, feed: str, status: str, at: datetime, records: int | None = None) -> None:
+        self._append([self._change(feed, status, at, records)], at)
+
+    def publish(self, run: int, staged: dict[str, str], feed: str, at: datetime, records: int) -> None:
+        """Commit a load's folders and its SUCCESS row, so its watermark, in one step."""
+        rows = self._numbered([self._change(feed, "SUCCESS", at, records)])
+        frame = self.wh.spark.createDataFrame(rows, self.wh.specs["load_control"].schema)
+        self.wh.commit(run, {**staged, "load_control": self.wh.stage("load_control", frame, run)}, at)
+        self._remember(rows)
+
+    def _change(self, feed: str, status: str, at: datetime, records: int | None) -> tuple:
         prev = self.state.get(feed) or {"last_load_date": SEED_DATE, "last_successful_load": SEED_DATE, "created_date": at}
         if status == "SUCCESS":
             last_load, last_success = at, at
         else:
             last_load, last_success = prev["last_load_date"], prev["last_successful_load"]
-        self._append([(feed, last_load, last_success, status, records, prev["created_date"], at)], at)
+        return (feed, last_load, last_success, status, records, prev["created_date"], at)
 
     def _append(self, rows: list[tuple], at: datetime) -> None:
+        full = self._numbered(rows)
+        self.wh.append_rows("load_control", full, at)
+        self._remember(full)
+
+    def _numbered(self, rows: list[tuple]) -> list[tuple]:
         full = []
         for r in rows:
             self.seq += 1
             full.append((*r, self.seq))
-        self.wh.append_rows("load_control", full, at)
+        return full
+
+    def _remember(self, full: list[tuple]) -> None:
         names = [f.name for f in self.wh.specs["load_control"].schema.fields]
         for r in full:
             self.state[r[0]] = dict(zip(names, r))

@@ -10,7 +10,9 @@ warehouse work on a fork of it, so they never disturb each other.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +21,20 @@ from wardwise.functions.dates import boundaries_crossed, date_key, days_crossed,
 from wardwise.operators import quality
 from wardwise.operators.dedupe import latest_per_key
 from wardwise.operators.keys import assign_keys
-from wardwise.operators.scd2 import changed_column_names, current_rows, scd2_versions
+from wardwise.operators.scd2 import changed_column_names, current_rows, scd2_versions, version_at
 from wardwise.plans import loads, reports
 from wardwise.plans.control import LoadControl
 from wardwise.plans.pipeline import (
-    DEFAULT_CALENDAR, REQUIRED, open_warehouse, refresh_daily_metrics, refresh_department_performance,
+    DEFAULT_CALENDAR, default_loaders, open_warehouse, refresh_daily_metrics, refresh_department_performance,
     replace_periods, run_full_etl, validate_month,
 )
-from wardwise.plans.schemas import PATIENT_TRACKED, WIDTHS
+from wardwise.plans.schemas import FEEDS, PATIENT_TRACKED, WIDTHS
 from wardwise.session import scratch_path
 from wardwise.sources.staging import Staging
 from wardwise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 NIGHTLY = datetime(2025, 1, 1, 6, 0, 0)
 AS_OF = datetime(2025, 1, 1, 12, 0, 0)
 FIRST_DAY, LAST_DAY = date(2021, 1, 1), date(2024, 12, 31)
@@ -176,6 +180,24 @@ def value_outliers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
         "admission_id", "diagnosis_code", "treatment_cost", "q1", "q3", "direction")
 
 
+def readmission_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = nightly_warehouse(spark, sf_dir)
+    return reports.readmission_rates(wh.read("fact_admission"), wh.read("dim_patient"), wh.read("dim_doctor"))
+
+
+def shift_workload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = nightly_warehouse(spark, sf_dir)
+    return reports.shift_workload(wh.read("fact_admission"), wh.read("fact_procedure"), DEFAULT_CALENDAR)
+
+
+def file_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of the rows of every delivered file, over all four feeds."""
+    wh, st = nightly_warehouse(spark, sf_dir), staging(spark, sf_dir)
+    tables = {"patients": "dim_patient", "doctors": "dim_doctor", "admissions": "fact_admission", "procedures": "fact_procedure"}
+    parts = [reports.file_lineage(st.frame(raw), wh.read(tables[feed]), feed, key) for feed, (raw, key, _) in FEEDS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def reconcile_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keys and money per feed: staged, loaded and rejected."""
     wh = nightly_warehouse(spark, sf_dir)
@@ -216,10 +238,11 @@ def reconcile_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ staged feeds
 def clean_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The staged patient feed cleaned, one latest row per patient."""
+    """The staged patient feed cleaned, one latest row per patient; rows without an id are counted in the log."""
     from wardwise.plans.cleaning import clean_patients
 
-    cleaned, _dropped = clean_patients(staging(spark, sf_dir).frame("patients_raw"))
+    cleaned, dropped = clean_patients(staging(spark, sf_dir).frame("patients_raw"))
+    log.warning("clean_staging: %d rows without a patient id dropped", dropped.count())
     return cleaned
 
 
@@ -284,6 +307,10 @@ def load_control_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.state_as_of(_control_log(spark, sf_dir))
 
 
+def load_run_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.load_attempts(_control_log(spark, sf_dir))
+
+
 def load_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.load_status(quality.state_as_of(_control_log(spark, sf_dir), AS_OF), AS_OF)
 
@@ -486,6 +513,20 @@ def scd2_detect_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.filter(F.col("changed_columns_null_safe") != "")
 
 
+def scd2_point_in_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each loaded stay with the patient version current at its load and the one valid at its admission."""
+    dim = load_patient_dimension_history(spark, sf_dir)
+    staged = staging(spark, sf_dir).frame("admissions_raw").filter(F.col("load_timestamp") <= ts_lit(NIGHTLY))
+    latest = latest_per_key(staged, "admission_id")
+    doctors = nightly_warehouse(spark, sf_dir).read("dim_doctor")
+    stays = loads.classify_admissions(latest, dim, doctors, DEFAULT_CALENDAR).filter(F.col("__reason").isNull()).select(
+        "admission_id", "patient_id", "admission_date", F.col("patient_key").alias("load_patient_key"))
+    return version_at(stays, dim, "patient_id", "admission_date", {
+        "patient_key": "event_patient_key", "effective_start_date": "event_start_date",
+        "state": "event_state", "insurance_provider": "event_insurance_provider",
+    })
+
+
 # -------------------------------------------------------------- multi-run
 def two_run_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     """Patients (type 2), doctors (insert-only), admissions and procedures loaded at R1, then R2."""
@@ -541,7 +582,16 @@ def strict_quality_gate_run(spark: SparkSession, sf_dir: str) -> DataFrame:
         run_full_etl(wh, staging(spark, sf_dir), NIGHTLY, fail_on_quality=True)
     except QualityGateError:
         pass
-    return wh.read("data_quality_audit").orderBy("audit_id").drop("audit_id")
+    audit = wh.read("data_quality_audit").orderBy("audit_id").drop("audit_id")
+    return audit.withColumn("record_count", F.col("record_count").cast("int"))
+
+
+def enforced_rules_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nightly job with the declared column rules enforced: the staged rows it takes out, and why."""
+    wh = new_warehouse(spark, "enforced")
+    run_full_etl(wh, staging(spark, sf_dir), NIGHTLY, loaders=default_loaders(enforce_rules=True))
+    return wh.read("quarantine").select(
+        "table_name", F.col("business_key").alias("record_id"), "load_timestamp", "source_file", F.col("reason").alias("violations"))
 
 
 # --------------------------------------------------------------- streaming

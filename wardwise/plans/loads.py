@@ -2,10 +2,12 @@
 
 Every load follows one outline: read the feed's watermark, log RUNNING, take
 the staged rows in ``(watermark, load_ts]``, keep the latest row per business
-key, compute the changed rows as one plan, write them to a new run folder,
-commit, then log SUCCESS with the count.  An empty slice writes nothing and
-logs SUCCESS with 0.  An error logs FAILED and re-raises;
-the table and the watermark stay as they were.
+key, compute the changed rows as one plan, write them to a new run folder, then
+commit them together with the SUCCESS row that moves the watermark.  An empty
+slice writes nothing and logs SUCCESS with 0.  An error logs FAILED and
+re-raises; the table and the watermark stay as they were, also when the load is
+killed.  With ``enforce_rules`` rows that break a declared column rule are
+quarantined first and the load sees only the others.
 """
 
 from __future__ import annotations
@@ -14,16 +16,17 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwise.functions.dates import date_key, days_crossed, time_key, ts_lit
 from wardwise.operators.calendar import Calendar
 from wardwise.operators.dedupe import latest_per_key, null_key_rows
 from wardwise.operators.keys import assign_keys, max_key
+from wardwise.operators.quality import broken_columns
 from wardwise.operators.scd2 import current_rows, scd2_merge
 from wardwise.plans.control import LoadControl
-from wardwise.plans.schemas import DOCTOR_ATTRS, DOCTOR_TRACKED, PATIENT_ATTRS, PATIENT_TRACKED
+from wardwise.plans.schemas import DOCTOR_ATTRS, DOCTOR_TRACKED, FEEDS, PATIENT_ATTRS, PATIENT_TRACKED, WIDTHS
 from wardwise.sources.warehouse import Warehouse
 
 
@@ -46,25 +49,44 @@ def staged_slice(staged: DataFrame, after: datetime, upto: datetime) -> DataFram
     return staged.filter((ts > ts_lit(after)) & (ts <= ts_lit(upto)))
 
 
-def _quarantine(rows: DataFrame, table: str, load_ts: datetime) -> DataFrame:
-    return rows.select(
+def _quarantine(rows: DataFrame, table: str, key: str, reason: Column, load_ts: datetime) -> DataFrame:
+    """Rows with a reason, kept with all their staged values as JSON so that they can be repaired."""
+    return rows.filter(reason.isNotNull()).select(
         F.lit(table).alias("table_name"),
-        F.lit(None).cast("string").alias("business_key"),
+        F.col(key).alias("business_key"),
         "load_timestamp",
         "source_file",
-        F.lit("null_key").alias("reason"),
+        reason.alias("reason"),
         ts_lit(load_ts).alias("run_at"),
+        F.to_json(F.struct(*rows.columns)).alias("staged_values"),
     )
 
 
-def _run_load(control: LoadControl, feed: str, load_ts: datetime, body) -> FeedLoad:
+def _run_load(control: LoadControl, feed: str, staged: DataFrame, load_ts: datetime, enforce_rules: bool, body) -> FeedLoad:
+    """Load one feed; ``body`` takes its new rows and a run, and returns (inserted, updated, written folders)."""
+    wh = control.wh
+    table, key, _ = FEEDS[feed]
     control.mark(feed, "RUNNING", load_ts)
     try:
-        inserted, updated = body(control.watermark(feed))
+        rows = staged_slice(staged, control.watermark(feed), load_ts)
+        if rows.isEmpty():
+            inserted, updated = 0, 0
+            control.mark(feed, "SUCCESS", load_ts, 0)
+        else:
+            run, held = wh.new_run(), {}
+            reason = None
+            if enforce_rules:
+                reason = broken_columns(rows.columns, WIDTHS[table], [key])
+            elif feed in ("patients", "doctors"):  # the facts list such rows among their rejects
+                reason = F.when(F.col(key).isNull(), "null_key")
+            if reason is not None:
+                held["quarantine"] = wh.stage("quarantine", _quarantine(rows, table, key, reason, load_ts), run)
+                rows = rows.filter(reason.isNull())
+            inserted, updated, written = body(rows, run)
+            control.publish(run, held | written, feed, load_ts, inserted + updated)
     except Exception:
         control.mark(feed, "FAILED", load_ts)
         raise
-    control.mark(feed, "SUCCESS", load_ts, inserted + updated)
     return FeedLoad(feed, "SUCCESS", inserted, updated, load_ts)
 
 
@@ -76,39 +98,37 @@ def load_dimension(
     load_ts: datetime,
     tracked: list[str] | None,
     null_safe: bool = False,
+    enforce_rules: bool = False,
 ) -> FeedLoad:
     """Type 2 load of the patient or doctor dimension from its staged feed.
 
     With ``tracked`` empty the load only adds unseen keys (the doctor load's
     default).  A run that changes nothing commits no new snapshot.
     """
-    table, bk, sk, attrs, raw = {
-        "patients": ("dim_patient", "patient_id", "patient_key", PATIENT_ATTRS, "patients_raw"),
-        "doctors": ("dim_doctor", "doctor_id", "doctor_key", DOCTOR_ATTRS, "doctors_raw"),
+    table, bk, sk, attrs = {
+        "patients": ("dim_patient", "patient_id", "patient_key", PATIENT_ATTRS),
+        "doctors": ("dim_doctor", "doctor_id", "doctor_key", DOCTOR_ATTRS),
     }[feed]
 
-    def body(mark: datetime) -> tuple[int, int]:
-        rows = staged_slice(staged, mark, load_ts)
-        if rows.isEmpty():
-            return 0, 0
-        latest = latest_per_key(rows, bk).select(bk, *attrs)
-        result = scd2_merge(wh.read(table), latest, bk, sk, attrs, tracked or [], load_ts, null_safe)
-        run = wh.new_run()
-        paths = {"quarantine": wh.stage("quarantine", _quarantine(null_key_rows(rows, bk), raw, load_ts), run)}
-        if result.records_loaded:
-            paths[table] = wh.stage(table, result.snapshot, run)
-        wh.commit(run, paths, load_ts)
-        return result.inserted, result.versioned
+    def body(rows: DataFrame, run: int) -> tuple[int, int, dict[str, str]]:
+        # The merge reads the latest rows for each count and write.
+        latest = latest_per_key(rows, bk).select(bk, *attrs).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            result = scd2_merge(wh.read(table), latest, bk, sk, attrs, tracked or [], load_ts, null_safe)
+            written = {table: wh.stage(table, result.snapshot, run)} if result.records_loaded else {}
+        finally:
+            latest.unpersist()
+        return result.inserted, result.versioned, written
 
-    return _run_load(control, feed, load_ts, body)
+    return _run_load(control, feed, staged, load_ts, enforce_rules, body)
 
 
-def load_patients(wh, control, staged, load_ts, null_safe=False, tracked=PATIENT_TRACKED) -> FeedLoad:
-    return load_dimension(wh, control, "patients", staged, load_ts, list(tracked), null_safe)
+def load_patients(wh, control, staged, load_ts, null_safe=False, tracked=PATIENT_TRACKED, enforce_rules=False) -> FeedLoad:
+    return load_dimension(wh, control, "patients", staged, load_ts, list(tracked), null_safe, enforce_rules)
 
 
-def load_doctors(wh, control, staged, load_ts, history=False, null_safe=False) -> FeedLoad:
-    return load_dimension(wh, control, "doctors", staged, load_ts, DOCTOR_TRACKED if history else [], null_safe)
+def load_doctors(wh, control, staged, load_ts, history=False, null_safe=False, enforce_rules=False) -> FeedLoad:
+    return load_dimension(wh, control, "doctors", staged, load_ts, DOCTOR_TRACKED if history else [], null_safe, enforce_rules)
 
 
 def _discharge_values(rows: DataFrame) -> list:
@@ -185,7 +205,9 @@ def admission_reject_rows(rows: DataFrame, reason: F.Column, load_ts: datetime)
                        reason.alias("reason"), ts_lit(load_ts).alias("run_at"))
 
 
-def load_admissions(wh: Warehouse, control: LoadControl, staged: DataFrame, load_ts: datetime, calendar: Calendar) -> FeedLoad:
+def load_admissions(
+    wh: Warehouse, control: LoadControl, staged: DataFrame, load_ts: datetime, calendar: Calendar, enforce_rules: bool = False
+) -> FeedLoad:
     """Accumulating-snapshot upsert of the admission fact.
 
     New stays insert when their patient, doctor and dates resolve; every stay
@@ -194,10 +216,7 @@ def load_admissions(wh: Warehouse, control: LoadControl, staged: DataFrame, load
     each inserted stay again, as the load it reproduces does.
     """
 
-    def body(mark: datetime) -> tuple[int, int]:
-        rows = staged_slice(staged, mark, load_ts)
-        if rows.isEmpty():
-            return 0, 0
+    def body(rows: DataFrame, run: int) -> tuple[int, int, dict[str, str]]:
         latest = latest_per_key(rows, "admission_id")
         fact = wh.read("fact_admission")
         known = fact.select(F.col("admission_id").alias("__aid"))
@@ -213,18 +232,16 @@ def load_admissions(wh: Warehouse, control: LoadControl, staged: DataFrame, load
             rejects = admission_reject_rows(null_key_rows(rows, "admission_id"), F.lit("null_key"), load_ts).unionByName(
                 admission_reject_rows(classified.filter(F.col("__reason").isNotNull()), F.col("__reason"), load_ts)
             )
-            run = wh.new_run()
             paths = {
                 "fact_admission": wh.stage("fact_admission", delta, run),
                 "admission_rejects": wh.stage("admission_rejects", rejects, run),
             }
             restaged_count = wh.spark.read.parquet(paths["fact_admission"]).count() - inserted
-            wh.commit(run, paths, load_ts)
         finally:
             classified.unpersist()
-        return inserted, inserted + restaged_count
+        return inserted, inserted + restaged_count, paths
 
-    return _run_load(control, "admissions", load_ts, body)
+    return _run_load(control, "admissions", staged, load_ts, enforce_rules, body)
 
 
 def classify_procedures(
@@ -263,13 +280,12 @@ def procedure_reject_rows(rows: DataFrame, reason: F.Column, load_ts: datetime)
                        reason.alias("reason"), ts_lit(load_ts).alias("run_at"))
 
 
-def load_procedures(wh: Warehouse, control: LoadControl, staged: DataFrame, load_ts: datetime, calendar: Calendar) -> FeedLoad:
+def load_procedures(
+    wh: Warehouse, control: LoadControl, staged: DataFrame, load_ts: datetime, calendar: Calendar, enforce_rules: bool = False
+) -> FeedLoad:
     """Insert-only load of the procedure fact; a procedure already loaded is skipped."""
 
-    def body(mark: datetime) -> tuple[int, int]:
-        rows = staged_slice(staged, mark, load_ts)
-        if rows.isEmpty():
-            return 0, 0
+    def body(rows: DataFrame, run: int) -> tuple[int, int, dict[str, str]]:
         latest = latest_per_key(rows, "procedure_id")
         fact = wh.read("fact_procedure")
         known = fact.select(F.col("procedure_id").alias("__id"))
@@ -282,14 +298,12 @@ def load_procedures(wh: Warehouse, control: LoadControl, staged: DataFrame, load
             rejects = procedure_reject_rows(null_key_rows(rows, "procedure_id"), F.lit("null_key"), load_ts).unionByName(
                 procedure_reject_rows(classified.filter(F.col("__reason").isNotNull()), F.col("__reason"), load_ts)
             )
-            run = wh.new_run()
             paths = {
                 "fact_procedure": wh.stage("fact_procedure", procedure_fact_rows(keyed, load_ts), run),
                 "procedure_rejects": wh.stage("procedure_rejects", rejects, run),
             }
-            wh.commit(run, paths, load_ts)
         finally:
             classified.unpersist()
-        return inserted, 0
+        return inserted, 0, paths
 
-    return _run_load(control, "procedures", load_ts, body)
+    return _run_load(control, "procedures", staged, load_ts, enforce_rules, body)

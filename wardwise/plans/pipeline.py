@@ -98,12 +98,12 @@ class RunReport:
 Loader = Callable[..., FeedLoad]
 
 
-def default_loaders(doctor_history: bool = False, null_safe: bool = False) -> dict[str, Loader]:
+def default_loaders(doctor_history: bool = False, null_safe: bool = False, enforce_rules: bool = False) -> dict[str, Loader]:
     return {
-        "patients": lambda wh, c, s, ts, cal: loads.load_patients(wh, c, s.frame("patients_raw"), ts, null_safe=null_safe),
-        "doctors": lambda wh, c, s, ts, cal: loads.load_doctors(wh, c, s.frame("doctors_raw"), ts, history=doctor_history),
-        "admissions": lambda wh, c, s, ts, cal: loads.load_admissions(wh, c, s.frame("admissions_raw"), ts, cal),
-        "procedures": lambda wh, c, s, ts, cal: loads.load_procedures(wh, c, s.frame("procedures_raw"), ts, cal),
+        "patients": lambda wh, c, s, ts, cal: loads.load_patients(wh, c, s.frame("patients_raw"), ts, null_safe=null_safe, enforce_rules=enforce_rules),
+        "doctors": lambda wh, c, s, ts, cal: loads.load_doctors(wh, c, s.frame("doctors_raw"), ts, history=doctor_history, enforce_rules=enforce_rules),
+        "admissions": lambda wh, c, s, ts, cal: loads.load_admissions(wh, c, s.frame("admissions_raw"), ts, cal, enforce_rules),
+        "procedures": lambda wh, c, s, ts, cal: loads.load_procedures(wh, c, s.frame("procedures_raw"), ts, cal, enforce_rules),
     }
 
 
@@ -135,17 +135,17 @@ def validate_month(value: date | datetime) -> date:
 def replace_periods(wh: Warehouse, table: str, rows: DataFrame, periods: list[date], at: datetime) -> DataFrame:
     """Replace whole periods of a mart; a period without rows is cleared.
 
-    The rows are checked to lie in the named periods before anything is written.
+    The written rows are checked to lie in the named periods before they are published.
     """
     spec = wh.specs[table]
     col = F.col(spec.period_col)
-    stray = rows.filter(~col.isin(*periods) | col.isNull()).limit(1).count()
-    if stray:
-        raise ValueError(f"{table}: rows outside the periods being replaced")
     run = wh.new_run()
     path = wh.stage(table, rows, run)
+    written = wh.spark.read.schema(spec.schema).parquet(path)
+    if not written.filter(~col.isin(*periods) | col.isNull()).isEmpty():
+        raise ValueError(f"{table}: rows outside the periods being replaced")
     wh.commit(run, {table: path}, at, {table: [p.isoformat() for p in periods]})
-    return wh.spark.read.schema(spec.schema).parquet(path)
+    return written
 
 
 COMPACT_AFTER = 8

@@ -11,16 +11,15 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwise.functions.dates import completed_years, key_of, key_to_date, month_start, next_month, trailing_first_day, ts_lit
 from wardwise.functions.numeric import exact_mean, rounded_ratio, truncated_mean, weighted_mean
-from wardwise.operators.calendar import Calendar, calendar_lookup
+from wardwise.operators.calendar import Calendar, calendar_lookup, dim_time
+from wardwise.operators.dedupe import latest_per_key
 from wardwise.operators.scd2 import current_rows
 
-PLACEHOLDER_NOTE = "patient_satisfaction_score and readmission_rate are placeholder formulas, not measurements"
-
 
 def procedures_per_stay(fact_procedure: DataFrame) -> DataFrame:
     """admission_key, procedure count and summed cost (NULL when no cost) per stay."""
@@ -96,13 +95,13 @@ def daily_metrics_by_admission_day(
         F.sum("n_procedures").alias("procedures"),
     )
     # Occupancy: +1 from the admission day, -1 from the discharge day when it is later.
-    closes = stays.filter(dis.isNotNull() & (dis > adm) & (adm <= last_key) & (dis <= last_key)).groupBy(
+    closes = fact_admission.filter(dis.isNotNull() & (dis > adm) & (adm <= last_key) & (dis <= last_key)).groupBy(
         F.greatest(key_to_date(dis), F.lit(first)).alias("day")
     ).agg(F.count(F.lit(1)).alias("closed"))
-    never_open = stays.filter(dis.isNotNull() & (dis <= adm) & (adm <= last_key)).groupBy(start_day.alias("day")).agg(
+    never_open = fact_admission.filter(dis.isNotNull() & (dis <= adm) & (adm <= last_key)).groupBy(start_day.alias("day")).agg(
         F.count(F.lit(1)).alias("void")
     )
-    discharged = stays.filter(dis.between(first_key, last_key)).groupBy(key_to_date(dis).alias("day")).agg(
+    discharged = fact_admission.filter(dis.between(first_key, last_key)).groupBy(key_to_date(dis).alias("day")).agg(
         F.count(F.lit(1)).alias("discharged")
     )
     spine = Calendar(first, last).dim_date(spark).select(F.col("full_date").alias("day"))
@@ -113,8 +112,6 @@ def daily_metrics_by_admission_day(
         .join(discharged, "day", "left")
         .na.fill(0, ["admitted", "emergency", "elective", "opened", "los_n", "procedures", "closed", "void", "discharged"])
     )
-    from pyspark.sql import Window
-
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = daily.select(
         "day", "admitted", "discharged", "emergency", "elective",
@@ -258,8 +255,6 @@ def _open_at_end_of_day(fact_admission: DataFrame, calendar: Calendar, first: da
     closes = fact_admission.filter(dis.isNotNull() & (dis > adm)).select(F.greatest(dis, F.lit(start_key)).alias("date_key"), F.lit(-1).alias("d"))
     events = opens.unionByName(closes).groupBy("date_key").agg(F.sum("d").alias("d"))
     days = calendar_lookup(calendar, spark).select("date_key")
-    from pyspark.sql import Window
-
     running = Window.orderBy("date_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spine = days.join(events, "date_key", "left").na.fill(0, ["d"])
     return spine.select("date_key", F.sum("d").over(running).alias("open_stays")).filter(F.col("date_key") >= key_of(first))
@@ -277,6 +272,7 @@ def department_revenue(
     """
     first = trailing_first_day(as_of, 3, "month")
     stays = fact_admission.filter(F.col("admission_date_key") >= key_of(first))
+    fact_procedure = fact_procedure.join(stays.select("admission_key"), "admission_key", "left_semi")
     if corrected:
         any_doc = dim_doctor.select(F.col("doctor_key").alias("__dk"), F.col("doctor_id").alias("__did"))
         cur_doc = current_rows(dim_doctor).select(F.col("doctor_id").alias("__cid"), "department")
@@ -384,8 +380,6 @@ def room_occupancy(fact_admission: DataFrame, first: date, last: date) -> DataFr
     running sum per room over the day spine gives the occupants.  The window
     is partitioned by room, so each partition has one row per day.
     """
-    from pyspark.sql import Window
-
     adm, dis = F.col("admission_date_key"), F.col("discharge_date_key")
     rooms_src = fact_admission.filter(F.col("room_number").isNotNull() & (F.col("room_number") != ""))
     valid = rooms_src.filter(adm.isNotNull() & (dis.isNull() | (dis > adm)) & (adm <= key_of(last)))
@@ -436,3 +430,65 @@ def daily_revenue(fact_admission: DataFrame, spark: SparkSession, first: date, l
     return spine.join(per_day, "day", "left").select(
         "day", F.coalesce(F.col("revenue"), F.lit(Decimal("0.00"))).cast("decimal(20,2)").alias("revenue")
     )
+
+
+def readmission_rates(fact_admission: DataFrame, dim_patient: DataFrame, dim_doctor: DataFrame, days: int = 30) -> DataFrame:
+    """Share of discharges per department and month whose patient is admitted again within ``days`` days.
+
+    A return on the day of discharge does not count.  Admissions and discharges of
+    a patient stand in one sequence, where a range window looks ahead from each
+    discharge, so stays are never paired with each other.  A stay recorded as
+    discharged before its own admission is not its own return.
+    """
+    people = dim_patient.select("patient_key", "patient_id")
+    doctors = dim_doctor.select("doctor_key", "department")
+    stays = fact_admission.select(
+        "patient_key", "doctor_key",
+        F.unix_date(key_to_date("admission_date_key")).alias("admitted"), F.unix_date(key_to_date("discharge_date_key")).alias("discharged"),
+    ).join(people, "patient_key").select("patient_id", "doctor_key", "admitted", "discharged")
+    arrivals = stays.select("patient_id", F.col("admitted").alias("day"), F.lit(1).alias("arrival"))
+    leavings = stays.filter(F.col("discharged").isNotNull()).withColumn("day", F.col("discharged"))
+    ahead = Window.partitionBy("patient_id").orderBy("day").rangeBetween(1, days)
+    own = F.when(F.col("admitted").between(F.col("day") + 1, F.col("day") + days), 1).otherwise(0)
+    events = arrivals.unionByName(leavings, allowMissingColumns=True).withColumn("returns", F.count("arrival").over(ahead) - own)
+    left = events.filter(F.col("arrival").isNull()).join(doctors, "doctor_key", "left")
+    month = F.trunc(F.date_from_unix_date("day"), "month")
+    return left.groupBy("department", month.alias("discharge_month")).agg(
+        F.count(F.lit(1)).alias("discharges"), F.count_if(F.col("returns") > 0).alias("readmitted")
+    ).withColumn("readmission_rate", F.col("readmitted") / F.col("discharges"))
+
+
+def shift_workload(fact_admission: DataFrame, fact_procedure: DataFrame, calendar: Calendar) -> DataFrame:
+    """Admissions, discharges and procedures per weekday and shift, empty shifts included.
+
+    Each fact is counted per day and quarter-hour before it meets the calendar.
+    """
+    spark = fact_admission.sparkSession
+    kinds = {"admissions": (fact_admission, "admission"), "discharges": (fact_admission, "discharge"), "procedures": (fact_procedure, "procedure")}
+    shifts = dim_time(spark).select("time_key", "shift")
+    week = calendar.dim_date(spark).select("day_name").distinct()
+    out = week.select("day_name", F.explode(F.array(*[F.lit(s) for s in ("Day", "Evening", "Night")])).alias("shift"))
+    out = out.select("*", *[F.lit(0).alias(k) for k in kinds])
+    for kind, (fact, prefix) in kinds.items():
+        slots = fact.groupBy(F.col(f"{prefix}_date_key").alias("date_key"), F.col(f"{prefix}_time_key").alias("time_key")).agg(F.count(F.lit(1)).alias("n"))
+        placed = slots.join(calendar_lookup(calendar, spark), "date_key").join(shifts, "time_key")
+        out = out.unionByName(placed.select("day_name", "shift", *[(F.col("n") if k == kind else F.lit(0)).alias(k) for k in kinds]))
+    return out.groupBy("day_name", "shift").agg(*[F.sum(k).cast("long").alias(k) for k in kinds])
+
+
+def file_lineage(staged: DataFrame, loaded: DataFrame, feed: str, key: str) -> DataFrame:
+    """Per delivered file of a feed, what became of its rows.
+
+    A row has no key, or another row of its key was kept (of exact repeats one is),
+    or it was kept and stands in the warehouse table ``loaded``, or was rejected.
+    """
+    files = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("staged_rows"), F.count_if(F.col(key).isNull()).alias("null_key"))
+    here = loaded.select(F.col(key).alias("__id")).distinct().withColumn("__loaded", F.lit(True))
+    kept = latest_per_key(staged, key).select(F.col(key).alias("__id"), "source_file").join(here, "__id", "left")
+    fates = kept.groupBy(F.col("source_file").alias("__file")).agg(F.count(F.lit(1)).alias("kept"), F.count("__loaded").alias("loaded"))
+    j = files.join(fates, files["source_file"].eqNullSafe(fates["__file"]), "left").na.fill(0, ["kept", "loaded"])
+    return j.select(
+        F.lit(feed).alias("table_name"), "source_file", "staged_rows", "null_key",
+        (F.col("staged_rows") - F.col("null_key") - F.col("kept")).alias("superseded"),
+        (F.col("kept") - F.col("loaded")).alias("rejected"), "loaded",
+    )

@@ -103,14 +103,14 @@ PROCEDURE_REJECTS = _schema(
     ("procedure_id", S), ("admission_id", S), ("performing_doctor_id", S), ("load_timestamp", TS),
     ("source_file", S), ("reason", S), ("run_at", TS),
 )
-QUARANTINE = _schema(("table_name", S), ("business_key", S), ("load_timestamp", TS), ("source_file", S), ("reason", S), ("run_at", TS))
+QUARANTINE = _schema(("table_name", S), ("business_key", S), ("load_timestamp", TS), ("source_file", S), ("reason", S), ("run_at", TS), ("staged_values", S))
 
 LOAD_CONTROL = _schema(
     ("table_name", S), ("last_load_date", TS), ("last_successful_load", TS), ("load_status", S),
-    ("records_loaded", I), ("created_date", TS), ("updated_date", TS), ("log_seq", L),
+    ("records_loaded", L), ("created_date", TS), ("updated_date", TS), ("log_seq", L),
 )
 QUALITY_AUDIT = _schema(
-    ("audit_id", L), ("table_name", S), ("check_name", S), ("check_result", S), ("record_count", I),
+    ("audit_id", L), ("table_name", S), ("check_name", S), ("check_result", S), ("record_count", L),
     ("error_details", S), ("check_date", TS),
 )
 
@@ -127,6 +127,8 @@ DEPARTMENT_PERFORMANCE = _schema(
     ("total_revenue", MONEY_TOTAL), ("patient_satisfaction_score", T.DecimalType(3, 2)),
     ("readmission_rate", MONEY_TOTAL), ("created_date", TS),
 )
+for _name in ("patient_satisfaction_score", "readmission_rate"):
+    DEPARTMENT_PERFORMANCE[_name].metadata = {"comment": "placeholder formula, not a measurement"}
 DOCTOR_PRODUCTIVITY = _schema(
     ("doctor_key", L), ("metric_month", D), ("total_patients", L), ("total_procedures", L),
     ("total_revenue", MONEY_TOTAL), ("average_procedure_duration", T.DecimalType(10, 2)),

@@ -13,8 +13,9 @@ as it was.  How a table's committed folders combine depends on its mode:
 ``log``       an append-only log written straight into the table folder
 
 A log needs no commit record: each append is one Spark write, which only
-becomes visible when the write job commits.  A fork reads its parent's log
-folders as well as its own.
+becomes visible when the write job commits.  A log row that must appear together
+with other tables is staged and committed like theirs instead.  A fork reads its
+parent's log folders as well as its own.
 """
 
 from __future__ import annotations
@@ -132,7 +133,12 @@ class Warehouse:
             out = out.withColumn(RUN_COL, F.lit(run_id).cast("long"))
         if spec.sort_by:
             out = out.sortWithinPartitions(*spec.sort_by)
-        path = f"{self.root}/{table}/run={run_id:08d}"
+        if spec.mode == "log":
+            out = out.coalesce(1)
+        # Outside a log's own folder, whose every file is visible.  A killed run
+        # leaves its folders behind, so a later run of the same number needs new names.
+        folder = f"_published/{table}" if spec.mode == "log" else table
+        path = f"{self.root}/{folder}/run={run_id:08d}-{uuid.uuid4().hex[:8]}"
         out.write.mode("errorifexists").parquet(path)
         return path
 
@@ -192,6 +198,7 @@ class Warehouse:
         spec = self.specs[table]
         if spec.mode == "log":
             paths = [f"{r}/{table}" for r in self.log_roots if (r, table) in self._written_logs]
+            paths += [c.path for c in self.table_commits(table)]
             if not paths:
                 return self._empty(spec)
             return self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true").parquet(*paths)
