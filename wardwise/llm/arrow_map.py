@@ -73,11 +73,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def without_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """Rows of ``df`` whose id is not in the saved table ``ids``.
+def to_texts(ids: DataFrame) -> DataFrame:
+    """A saved table of ids, to be joined with texts: up to BROADCAST_ROWS rows travel to the texts, beyond that both sides are shuffled."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
-    Up to BROADCAST_ROWS ids travel to the rows; beyond that both sides are
-    shuffled.  Rows without an id stay.
-    """
-    few = ids.count() <= BROADCAST_ROWS
-    return df.join(F.broadcast(ids) if few else ids, id_col, "left_anti")
+
+def without_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``df`` whose id is not in the saved table ``ids``.  Rows without an id stay."""
+    return df.join(to_texts(ids), id_col, "left_anti")

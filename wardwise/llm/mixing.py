@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.window import Window
 
-from wardwise.llm.arrow_map import groups_in_order, map_rows, saved
+from wardwise.llm.arrow_map import groups_in_order, map_rows, saved, to_texts
 from wardwise.llm.words import mixed
 
 WEIGHTS = (3, 1, 2)
@@ -145,6 +145,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows that share an id are taken alike.
     """
     taken = mix(docs, id_col, text_col, source_col).where("copies > 0").groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies"))
+    taken = to_texts(saved(taken, "taken"))
     times = F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias("__time")
     return docs.join(taken, F.col(id_col).eqNullSafe(F.col("__id"))).select(*[docs[c] for c in docs.columns], times).drop("__time")
 
