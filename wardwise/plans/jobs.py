@@ -94,7 +94,7 @@ def load_procedure_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _rejects(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    return nightly_warehouse(spark, sf_dir).read(table).drop("run_at")
+    return nightly_warehouse(spark, sf_dir).read(table).drop("run_at", "staged_values")
 
 
 def admission_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -528,7 +528,7 @@ def scd2_point_in_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------- multi-run
-def two_run_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+def two_run_warehouse(spark: SparkSession, sf_dir: str, retry_rejects: bool = False) -> Warehouse:
     """Patients (type 2), doctors (insert-only), admissions and procedures loaded at R1, then R2."""
 
     def build() -> Warehouse:
@@ -538,11 +538,11 @@ def two_run_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
         for run in (R1, R2):
             loads.load_patients(wh, control, st.frame("patients_raw"), run)
             loads.load_doctors(wh, control, st.frame("doctors_raw"), run)
-            loads.load_admissions(wh, control, st.frame("admissions_raw"), run, DEFAULT_CALENDAR)
-            loads.load_procedures(wh, control, st.frame("procedures_raw"), run, DEFAULT_CALENDAR)
+            loads.load_admissions(wh, control, st.frame("admissions_raw"), run, DEFAULT_CALENDAR, retry_rejects=retry_rejects)
+            loads.load_procedures(wh, control, st.frame("procedures_raw"), run, DEFAULT_CALENDAR, retry_rejects=retry_rejects)
         return wh
 
-    return _memo(spark, ("two-runs", sf_dir), build)
+    return _memo(spark, ("two-runs", sf_dir, retry_rejects), build)
 
 
 def incremental_admission_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -553,6 +553,13 @@ def incremental_procedure_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return two_run_warehouse(spark, sf_dir).read("fact_procedure")
 
 
+def retry_rejected_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of the stays and procedures that the first run rejected once the second has tried them again."""
+    wh = two_run_warehouse(spark, sf_dir, retry_rejects=True)
+    return reports.retried_rejects(wh.read("admission_rejects"), "admissions", "admission_id", R1, R2).unionByName(
+        reports.retried_rejects(wh.read("procedure_rejects"), "procedures", "procedure_id", R1, R2))
+
+
 def replay_without_changes(spark: SparkSession, sf_dir: str, second: datetime = datetime(2025, 1, 2, 6, 0, 0)) -> DataFrame:
     """Run the nightly job twice on unchanged staging and compare the four tables."""
     first_state = nightly_warehouse(spark, sf_dir)

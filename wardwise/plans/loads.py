@@ -7,7 +7,8 @@ commit them together with the SUCCESS row that moves the watermark.  An empty
 slice writes nothing and logs SUCCESS with 0.  An error logs FAILED and
 re-raises; the table and the watermark stay as they were, also when the load is
 killed.  With ``enforce_rules`` rows that break a declared column rule are
-quarantined first and the load sees only the others.
+quarantined first and the load sees only the others.  With ``retry_rejects`` a fact
+load also takes the rows of ids that earlier runs rejected.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardwise.functions.dates import date_key, days_crossed, time_key, ts_lit
 from wardwise.operators.calendar import Calendar
@@ -25,8 +27,10 @@ from wardwise.operators.dedupe import latest_per_key, null_key_rows
 from wardwise.operators.keys import assign_keys, max_key
 from wardwise.operators.quality import broken_columns
 from wardwise.operators.scd2 import current_rows, scd2_merge
-from wardwise.plans.control import LoadControl
-from wardwise.plans.schemas import DOCTOR_ATTRS, DOCTOR_TRACKED, FEEDS, PATIENT_ATTRS, PATIENT_TRACKED, WIDTHS
+from wardwise.plans.control import SEED_DATE, LoadControl
+from wardwise.plans.schemas import (
+    ADMISSIONS_RAW, DOCTOR_ATTRS, DOCTOR_TRACKED, FEEDS, PATIENT_ATTRS, PATIENT_TRACKED, PROCEDURES_RAW, WIDTHS,
+)
 from wardwise.sources.warehouse import Warehouse
 
 
@@ -62,13 +66,16 @@ def _quarantine(rows: DataFrame, table: str, key: str, reason: Column, load_ts:
     )
 
 
-def _run_load(control: LoadControl, feed: str, staged: DataFrame, load_ts: datetime, enforce_rules: bool, body) -> FeedLoad:
+def _run_load(control: LoadControl, feed: str, staged: DataFrame, load_ts: datetime, enforce_rules: bool, body, retry_rejects: bool = False) -> FeedLoad:
     """Load one feed; ``body`` takes its new rows and a run, and returns (inserted, updated, written folders)."""
     wh = control.wh
     table, key, _ = FEEDS[feed]
     control.mark(feed, "RUNNING", load_ts)
     try:
         rows = staged_slice(staged, control.watermark(feed), load_ts)
+        if retry_rejects:
+            earlier = staged_slice(staged, SEED_DATE, control.watermark(feed))
+            rows = rows.unionByName(earlier.join(open_rejects(wh, feed).select(key), key, "left_semi").select(rows.columns))
         if rows.isEmpty():
             inserted, updated = 0, 0
             control.mark(feed, "SUCCESS", load_ts, 0)
@@ -90,6 +97,15 @@ def _run_load(control: LoadControl, feed: str, staged: DataFrame, load_ts: datet
     return FeedLoad(feed, "SUCCESS", inserted, updated, load_ts)
 
 
+def open_rejects(wh: Warehouse, feed: str) -> DataFrame:
+    """The last rejection of every stay or procedure id that has not reached its fact since."""
+    fact, rejects, key = {
+        "admissions": ("fact_admission", "admission_rejects", "admission_id"),
+        "procedures": ("fact_procedure", "procedure_rejects", "procedure_id"),
+    }[feed]
+    return latest_per_key(wh.read(rejects), key, order_by="run_at").join(wh.read(fact).select(key), key, "left_anti")
+
+
 def load_dimension(
     wh: Warehouse,
     control: LoadControl,
@@ -200,13 +216,20 @@ def apply_restaged(fact: DataFrame, restaged: DataFrame, load_ts: datetime) -> D
     ).select(*fact.columns)
 
 
+def staged_values(feed: StructType) -> Column:
+    """A row's values as they were staged, as JSON."""
+    return F.to_json(F.struct(*feed.names)).alias("staged_values")
+
+
 def admission_reject_rows(rows: DataFrame, reason: F.Column, load_ts: datetime) -> DataFrame:
     return rows.select("admission_id", "patient_id", "doctor_id", "load_timestamp", "source_file",
-                       reason.alias("reason"), ts_lit(load_ts).alias("run_at"))
+                       reason.alias("reason"), ts_lit(load_ts).alias("run_at"),
+                       staged_values(ADMISSIONS_RAW))
 
 
 def load_admissions(
-    wh: Warehouse, control: LoadControl, staged: DataFrame, load_ts: datetime, calendar: Calendar, enforce_rules: bool = False
+    wh: Warehouse, control: LoadControl, staged: DataFrame, load_ts: datetime, calendar: Calendar,
+    enforce_rules: bool = False, retry_rejects: bool = False,
 ) -> FeedLoad:
     """Accumulating-snapshot upsert of the admission fact.
 
@@ -241,7 +264,7 @@ def load_admissions(
             classified.unpersist()
         return inserted, inserted + restaged_count, paths
 
-    return _run_load(control, "admissions", staged, load_ts, enforce_rules, body)
+    return _run_load(control, "admissions", staged, load_ts, enforce_rules, body, retry_rejects)
 
 
 def classify_procedures(
@@ -277,11 +300,13 @@ def procedure_fact_rows(keyed: DataFrame, load_ts: datetime) -> DataFrame:
 
 def procedure_reject_rows(rows: DataFrame, reason: F.Column, load_ts: datetime) -> DataFrame:
     return rows.select("procedure_id", "admission_id", "performing_doctor_id", "load_timestamp", "source_file",
-                       reason.alias("reason"), ts_lit(load_ts).alias("run_at"))
+                       reason.alias("reason"), ts_lit(load_ts).alias("run_at"),
+                       staged_values(PROCEDURES_RAW))
 
 
 def load_procedures(
-    wh: Warehouse, control: LoadControl, staged: DataFrame, load_ts: datetime, calendar: Calendar, enforce_rules: bool = False
+    wh: Warehouse, control: LoadControl, staged: DataFrame, load_ts: datetime, calendar: Calendar,
+    enforce_rules: bool = False, retry_rejects: bool = False,
 ) -> FeedLoad:
     """Insert-only load of the procedure fact; a procedure already loaded is skipped."""
 
@@ -306,4 +331,4 @@ def load_procedures(
             classified.unpersist()
         return inserted, 0, paths
 
-    return _run_load(control, "procedures", staged, load_ts, enforce_rules, body)
+    return _run_load(control, "procedures", staged, load_ts, enforce_rules, body, retry_rejects)

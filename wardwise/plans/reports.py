@@ -492,3 +492,16 @@ def file_lineage(staged: DataFrame, loaded: DataFrame, feed: str, key: str) -> D
         (F.col("staged_rows") - F.col("null_key") - F.col("kept")).alias("superseded"),
         (F.col("kept") - F.col("loaded")).alias("rejected"), "loaded",
     )
+
+
+def retried_rejects(rejects: DataFrame, feed: str, key: str, first: datetime, last: datetime) -> DataFrame:
+    """Each id rejected by the run at ``first``, and whether the run at ``last``, which retried it, loaded it.
+
+    A retried id that the later run did not reject again is in the fact.
+    """
+    def reasons(run: datetime, name: str) -> DataFrame:
+        return rejects.filter((F.col("run_at") == ts_lit(run)) & F.col(key).isNotNull()).select(F.col(key).alias("record_id"), F.col("reason").alias(name))
+
+    both = reasons(first, "first_reason").join(reasons(last, "last_reason"), "record_id", "left")
+    status = F.when(F.col("last_reason").isNull(), "loaded").otherwise("rejected")
+    return both.select(F.lit(feed).alias("table_name"), "record_id", "first_reason", status.alias("status"), "last_reason")

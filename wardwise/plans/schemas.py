@@ -97,11 +97,11 @@ FACT_PROCEDURE = _schema(
 )
 ADMISSION_REJECTS = _schema(
     ("admission_id", S), ("patient_id", S), ("doctor_id", S), ("load_timestamp", TS), ("source_file", S),
-    ("reason", S), ("run_at", TS),
+    ("reason", S), ("run_at", TS), ("staged_values", S),
 )
 PROCEDURE_REJECTS = _schema(
     ("procedure_id", S), ("admission_id", S), ("performing_doctor_id", S), ("load_timestamp", TS),
-    ("source_file", S), ("reason", S), ("run_at", TS),
+    ("source_file", S), ("reason", S), ("run_at", TS), ("staged_values", S),
 )
 QUARANTINE = _schema(("table_name", S), ("business_key", S), ("load_timestamp", TS), ("source_file", S), ("reason", S), ("run_at", TS), ("staged_values", S))
 

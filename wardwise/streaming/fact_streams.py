@@ -20,7 +20,8 @@ from wardwise.operators.calendar import Calendar
 from wardwise.operators.dedupe import latest_per_key, null_key_rows
 from wardwise.operators.keys import assign_keys, max_key
 from wardwise.operators.scd2 import current_rows
-from wardwise.plans.loads import _discharge_values, classify_admissions, classify_procedures
+from wardwise.plans.loads import _discharge_values, classify_admissions, classify_procedures, staged_values
+from wardwise.plans.schemas import ADMISSIONS_RAW, PROCEDURES_RAW
 from wardwise.sources.warehouse import Warehouse
 
 UPDATABLE = ["discharge_date_key", "discharge_time_key", "length_of_stay_days", "treatment_cost", "insurance_claim_amount"]
@@ -111,7 +112,7 @@ class AdmissionStreamSink(_Sink):
             *[F.col(c) for c in UPDATABLE], F.col("__updated").alias("updated_date"),
         ).select(*fact.columns)
         rejected = rows.filter(~F.col("__is_known") & (F.col("__t0").isNull() | (ts < F.col("__t0"))))
-        reject_cols = ["admission_id", "patient_id", "doctor_id", "load_timestamp", "source_file"]
+        reject_cols = ["admission_id", "patient_id", "doctor_id", "load_timestamp", "source_file", staged_values(ADMISSIONS_RAW)]
         rejects = null_key_rows(batch, "admission_id").select(*reject_cols, F.lit("null_key").alias("reason")).unionByName(
             rejected.select(*reject_cols, F.col("__reason").alias("reason"))
         ).withColumn("run_at", F.col("load_timestamp"))
@@ -153,7 +154,7 @@ class ProcedureStreamSink(_Sink):
             "performing_doctor_key", "procedure_code", "procedure_name", "duration_minutes", "cost",
             F.col("load_timestamp").alias("created_date"),
         )
-        reject_cols = ["procedure_id", "admission_id", "performing_doctor_id", "load_timestamp", "source_file"]
+        reject_cols = ["procedure_id", "admission_id", "performing_doctor_id", "load_timestamp", "source_file", staged_values(PROCEDURES_RAW)]
         rejected = rows.filter(F.col("__t0").isNull() | (ts < F.col("__t0")))
         rejects = null_key_rows(batch, "procedure_id").select(*reject_cols, F.lit("null_key").alias("reason")).unionByName(
             rejected.select(*reject_cols, F.col("__reason").alias("reason"))
