@@ -10,11 +10,6 @@ sys.path.insert(0, str(ROOT))
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(ROOT), os.environ.get("PYTHONPATH")]))
 
 
-def data_dir(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return str(Path(base) / scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from wardwise.session import build_session

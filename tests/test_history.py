@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from wardwise.operators.scd2 import scd2_backfill
 from wardwise.plans import loads
 from wardwise.plans.control import LoadControl

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from wardwise.plans import jobs
 
 REPORTS = [

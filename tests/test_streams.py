@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from wardwise.operators.calendar import Calendar
 from wardwise.plans import loads
 from wardwise.plans.control import LoadControl
