@@ -56,3 +56,33 @@ def test_compaction_keeps_the_upsert_state(spark):
     before = sorted(wh.read("fact_admission").collect())
     assert compact_if_needed(wh, "fact_admission", RUN_1, limit=1)
     assert sorted(wh.read("fact_admission").collect()) == before
+
+
+def test_each_run_is_logged_and_can_be_read_back(spark):
+    """The dimension as of each run equals what one merge per run leaves."""
+    from wardwise.operators.scd2 import as_of_run
+
+    feed = Staging.from_folder(spark, data_dir("odd")).frame("patients_raw")
+    merged, loaded = (open_warehouse(spark, scratch_path(spark, label)) for label in ("merged", "loaded"))
+    counts = loads.load_history(loaded, LoadControl(loaded), "patients", feed, RUNS, PATIENT_TRACKED).collect()
+    control, columns = LoadControl(merged), loaded.read("dim_patient").columns
+    for run, count in zip(RUNS, counts, strict=True):
+        result = loads.load_patients(merged, control, feed, run)
+        state = merged.read("dim_patient").select(columns)
+        assert sorted(as_of_run(loaded.read("dim_patient"), run).collect()) == sorted(state.collect())
+        assert (count.run_date, count.new_ids, count.new_versions) == (run, result.inserted, result.records_loaded - result.inserted)
+        assert (count.snapshot_rows, count.current_rows) == (state.count(), state.filter("is_current").count())
+    logged = loaded.read("load_control").filter("table_name = 'patients'").orderBy("log_seq").collect()[1:]
+    assert [(r.load_status, r.updated_date, r.records_loaded) for r in logged] == [
+        row for c in counts for row in (("RUNNING", c.run_date, None), ("SUCCESS", c.run_date, c.new_ids + c.new_versions))]
+    assert LoadControl(loaded).watermark("patients") == RUNS[-1]
+
+
+def test_history_runs_in_the_jvm(spark, capsys):
+    feed = Staging.from_folder(spark, data_dir("odd")).frame("patients_raw")
+    from wardwise.operators.scd2 import opened_versions, run_of
+    from pyspark.sql import functions as F
+
+    opened_versions(feed.withColumn("__run_at", run_of(F.col("load_timestamp"), RUNS)), "patient_id", PATIENT_TRACKED, False).explain()
+    plan = capsys.readouterr().out
+    assert "InPandas" not in plan and "Python" not in plan

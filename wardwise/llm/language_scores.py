@@ -143,10 +143,20 @@ class Vocabulary(NamedTuple):
 
 
 def vocabulary(counted: DataFrame, texts: int) -> Vocabulary:
-    """Gather the KNOWN most frequent words and the sums over all."""
+    """Gather up to KNOWN of the most frequent words, all of a count or none, and the sums over all."""
     sums = {r[0]: r[1:] for r in counted.groupBy(F.col("word").bitwiseAND(7)).agg(F.sum("n"), F.count("*")).collect()}
-    top = counted.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
+    # Every count has a word at least, so no more than KNOWN counts matter.
+    by_count = counted.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(KNOWN).collect()
+    least, words_so_far = math.inf, 0
+    for n, more in by_count:
+        words_so_far += more
+        if words_so_far > KNOWN:
+            break
+        least = n
+    top = counted.where(F.col("n") >= least).toArrow()
     words, counts = top["word"].to_numpy(), top["n"].to_numpy()
+    order = np.lexsort((words, -counts))
+    words, counts = words[order], counts[order]
     codes = np.where(np.arange(len(words)) < CODES - 1, np.arange(len(words)) + 1, 0)
     code_counts = np.zeros(CODES + SHAPES)
     code_counts[0] = texts

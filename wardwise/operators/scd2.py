@@ -160,34 +160,55 @@ def run_of(ts: Column, schedule: Sequence[datetime]) -> Column:
     return F.element_at(F.filter(runs, lambda r: r >= ts), 1)
 
 
-def _fold_versions(business_key: str, tracked: Sequence[str]):
-    """Per key, which per-run rows open a version, comparing with the open version.
+def opened_versions(per_run: DataFrame, business_key: str, tracked: Sequence[str], null_safe: bool) -> DataFrame:
+    """Of one row per key and run, those that open a version.
 
-    A NULL on either side counts as equal, so the open version's values, not
-    the previous row's, decide; that comparison is sequential within a key.
-    Rows arrive sorted by key and run, one partition at a time; the state of
-    the key in progress carries across Arrow batches.
+    A row is compared with the version open at that time, which need not be the
+    row before it.  So each key's rows are folded in run order, as an array
+    that holds at most one row for each run.
     """
-    columns = list(tracked)
-
-    def fold(batches):
-        last_key, current = object(), None
-        for pdf in batches:
-            keep = []
-            keys = pdf[business_key].tolist()
-            values = pdf[columns].astype(object).where(pdf[columns].notna(), None).values.tolist()
-            for key, row in zip(keys, values):
-                if key != last_key:
-                    last_key, current = key, row
-                    keep.append(True)
-                    continue
-                changed = any(a is not None and b is not None and a != b for a, b in zip(row, current))
-                keep.append(changed)
-                if changed:
-                    current = row
-            yield pdf[keep]
-
-    return fold
+    names = per_run.columns
+    by_run = F.array_sort(F.collect_list(F.struct("__run_at", *[c for c in names if c != "__run_at"])))
+
+    def fold(opened: Column, row: Column) -> Column:
+        last = F.element_at(opened, -1)
+        return F.when(any_differs([(row[c], last[c]) for c in tracked], null_safe), F.concat(opened, F.array(row))).otherwise(opened)
+
+    rows = per_run.groupBy(F.col(business_key).alias("__key")).agg(by_run.alias("__rows"))
+    first, later = F.slice("__rows", 1, 1), F.slice("__rows", 2, F.size("__rows"))
+    return rows.select(F.explode(F.aggregate(later, first, fold)).alias("__row")).select(*[F.col(f"__row.{c}").alias(c) for c in names])
+
+
+def as_of_run(dim: DataFrame, run_at: datetime) -> DataFrame:
+    """A dimension's versions as the run at ``run_at`` left them; later runs' versions and closings are undone."""
+    run = ts_lit(run_at)
+    closed = F.coalesce(F.col("effective_end_date") < run, F.lit(False))
+    changed = {
+        "effective_end_date": F.when(closed, F.col("effective_end_date")),
+        "is_current": ~closed,
+        "updated_date": F.when(closed, F.col("updated_date")).otherwise(F.col("created_date")),
+    }
+    return dim.filter(F.col("effective_start_date") <= run).select(*[changed[c].alias(c) if c in changed else F.col(c) for c in dim.columns])
+
+
+def run_counts(dim: DataFrame, business_key: str, schedule: Sequence[datetime]) -> DataFrame:
+    """What each scheduled run did, zeros included, and the size of the dimension that it left.
+
+    Returns run_date, new_ids, new_versions, snapshot_rows and current_rows.
+    The versions are read twice, however many runs there were.
+    """
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    firsts = dim.groupBy(business_key).agg(F.min(start).alias("first")).groupBy("first").agg(F.count("*").alias("new_ids"))
+    sizes = []
+    for k, at in enumerate(schedule):
+        there = start <= ts_lit(at)
+        current = there & (end.isNull() | (end >= ts_lit(at)))
+        sizes += [F.count_if(start == ts_lit(at)).alias(f"o{k}"), F.count_if(there).alias(f"s{k}"), F.count_if(current).alias(f"c{k}")]
+    cells = [F.struct(ts_lit(at).alias("run_date"), F.col(f"o{k}").alias("opened"), F.col(f"s{k}").alias("snapshot_rows"), F.col(f"c{k}").alias("current_rows")) for k, at in enumerate(schedule)]
+    runs = dim.agg(*sizes).select(F.inline(F.array(*cells)))
+    new_ids = F.coalesce("new_ids", F.lit(0)).alias("new_ids")
+    return runs.join(firsts, F.col("run_date") == F.col("first"), "left").select(
+        "run_date", new_ids, (F.col("opened") - new_ids).alias("new_versions"), "snapshot_rows", "current_rows")
 
 
 def scd2_backfill(
@@ -205,26 +226,15 @@ def scd2_backfill(
     Equivalent to calling :func:`scd2_merge` once per scheduled run in order,
     each run reading the rows staged up to it.  Rows are first reduced to the
     latest per key and run, so a key contributes at most one row per run no
-    matter how often it is delivered.  With ``null_safe`` a version opens
-    where a row differs from the previous one (``<=>`` is an equivalence), a
-    window per key; otherwise an ordered fold over each partition, sorted by
-    key and run, decides; a key holds at most one row per run.  Keys follow the runs' order: each
-    run numbers its new keys, then its new versions, in business-key order.
+    matter how often it is delivered.  Keys follow the runs' order: each run
+    numbers its new keys, then its new versions, in business-key order.
     """
     ts = F.col(order_by)
     placed = staged.withColumn("__run_at", run_of(ts, schedule)).filter(F.col("__run_at").isNotNull())
     cols = [business_key, *attributes]
     per_run = latest_per_key(placed.select(*cols, order_by, "__run_at"), [business_key, "__run_at"], order_by).select(*cols, "__run_at")
     by_key = Window.partitionBy(business_key).orderBy("__run_at")
-    if not tracked:
-        opens = per_run.withColumn("__n", F.row_number().over(by_key)).filter(F.col("__n") == 1).drop("__n")
-    elif null_safe:
-        prev_differs = any_differs([(F.col(c), F.lag(c).over(by_key)) for c in tracked], True)
-        first = F.lag(F.col("__run_at")).over(by_key).isNull()
-        opens = per_run.withColumn("__opens", first | prev_differs).filter(F.col("__opens")).drop("__opens")
-    else:
-        ordered = per_run.repartition(business_key).sortWithinPartitions(business_key, "__run_at")
-        opens = ordered.mapInPandas(_fold_versions(business_key, list(tracked)), per_run.schema)
+    opens = opened_versions(per_run, business_key, tracked, null_safe)
     opens = opens.withColumn("__later", (F.row_number().over(by_key) > 1).cast("int"))
     keyed, _ = rank_rows(opens, ["__run_at", "__later", business_key], surrogate)
     nxt = F.lead("__run_at").over(Window.partitionBy(business_key).orderBy("__run_at"))

@@ -54,6 +54,16 @@ class LoadControl:
         self.wh.commit(run, {**staged, "load_control": self.wh.stage("load_control", frame, run)}, at)
         self._remember(rows)
 
+    def publish_runs(self, run: int, staged: dict[str, str], feed: str, runs: list[tuple[datetime, int]]) -> None:
+        """Commit the result of several runs together with their RUNNING and SUCCESS rows, in order."""
+        rows = []
+        for at, records in runs:
+            for status, n in (("RUNNING", None), ("SUCCESS", records)):
+                rows += self._numbered([self._change(feed, status, at, n)])
+                self._remember(rows[-1:])
+        frame = self.wh.spark.createDataFrame(rows, self.wh.specs["load_control"].schema)
+        self.wh.commit(run, {**staged, "load_control": self.wh.stage("load_control", frame, run)}, runs[-1][0])
+
     def _change(self, feed: str, status: str, at: datetime, records: int | None) -> tuple:
         prev = self.state.get(feed) or {"last_load_date": SEED_DATE, "last_successful_load": SEED_DATE, "created_date": at}
         if status == "SUCCESS":

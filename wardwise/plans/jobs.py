@@ -21,14 +21,14 @@ from wardwise.functions.dates import boundaries_crossed, date_key, days_crossed,
 from wardwise.operators import quality
 from wardwise.operators.dedupe import latest_per_key
 from wardwise.operators.keys import assign_keys
-from wardwise.operators.scd2 import changed_column_names, current_rows, scd2_versions, version_at
+from wardwise.operators.scd2 import changed_column_names, current_rows, run_counts, scd2_versions, version_at
 from wardwise.plans import loads, reports
 from wardwise.plans.control import LoadControl
 from wardwise.plans.pipeline import (
     DEFAULT_CALENDAR, default_loaders, open_warehouse, refresh_daily_metrics, refresh_department_performance,
     replace_periods, run_full_etl, validate_month,
 )
-from wardwise.plans.schemas import FEEDS, PATIENT_TRACKED, WIDTHS
+from wardwise.plans.schemas import DOCTOR_TRACKED, FEEDS, PATIENT_TRACKED
 from wardwise.session import scratch_path
 from wardwise.sources.staging import Staging
 from wardwise.sources.warehouse import Warehouse
@@ -340,13 +340,8 @@ def null_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def contract_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    st = staging(spark, sf_dir)
-    ids = {"patients_raw": "patient_id", "doctors_raw": "doctor_id", "admissions_raw": "admission_id", "procedures_raw": "procedure_id"}
-    frames = [quality.contract_check(st.frame(t), t, WIDTHS[t], [ids[t]]) for t in ids]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """What broke the declared column rules in each feed, as the nightly job counts it before its loads."""
+    return nightly_warehouse(spark, sf_dir).read("column_rule_audit").drop("check_date")
 
 
 def duplicate_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -439,36 +434,41 @@ def monthly_schedule(first: date = date(2021, 2, 1), last: date = date(2025, 1,
     return [datetime(m.year, m.month, 1, hour) for m in _months(first, last)]
 
 
-def _patient_history(spark: SparkSession, sf_dir: str, null_safe: bool) -> DataFrame:
-    from wardwise.operators.scd2 import scd2_backfill
-    from wardwise.plans.schemas import PATIENT_ATTRS
+def _history(spark: SparkSession, sf_dir: str, feed: str, null_safe: bool = False) -> Warehouse:
+    """A dimension after all monthly runs."""
 
-    def build():
-        wh = new_warehouse(spark, "patient-history")
-        versions = scd2_backfill(staging(spark, sf_dir).frame("patients_raw"), "patient_id", "patient_key",
-                                 PATIENT_ATTRS, PATIENT_TRACKED, monthly_schedule(), null_safe=null_safe)
-        wh.write("dim_patient", versions, monthly_schedule()[-1])
+    def build() -> Warehouse:
+        wh = new_warehouse(spark, f"{feed}-history")
+        table, _, _ = FEEDS[feed]
+        tracked = {"patients": PATIENT_TRACKED, "doctors": DOCTOR_TRACKED}[feed]
+        loads.load_history(wh, LoadControl(wh), feed, staging(spark, sf_dir).frame(table), monthly_schedule(), tracked, null_safe)
         return wh
 
-    return _memo(spark, ("patient-history", sf_dir, null_safe), build).read("dim_patient")
+    return _memo(spark, (f"{feed}-history", sf_dir, null_safe), build)
 
 
 def load_patient_dimension_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _patient_history(spark, sf_dir, null_safe=False)
+    return _history(spark, sf_dir, "patients").read("dim_patient")
 
 
 def load_patient_dimension_null_safe(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _patient_history(spark, sf_dir, null_safe=True)
+    return _history(spark, sf_dir, "patients", null_safe=True).read("dim_patient")
 
 
 def load_doctor_dimension_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from wardwise.operators.scd2 import scd2_backfill
-    from wardwise.plans.schemas import DOCTOR_ATTRS, DOCTOR_TRACKED
+    return _history(spark, sf_dir, "doctors").read("dim_doctor")
 
-    wh = new_warehouse(spark, "doctor-history")
-    versions = scd2_backfill(staging(spark, sf_dir).frame("doctors_raw"), "doctor_id", "doctor_key",
-                             DOCTOR_ATTRS, DOCTOR_TRACKED, monthly_schedule())
-    return wh.write("dim_doctor", versions, monthly_schedule()[-1])
+
+def history_load_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every monthly run of both history loads: its logged outcome, and the dimension read back as it left it."""
+    parts = []
+    for feed, table, key in (("patients", "dim_patient", "patient_id"), ("doctors", "dim_doctor", "doctor_id")):
+        wh = _history(spark, sf_dir, feed)
+        logged = wh.read("load_control").filter((F.col("table_name") == feed) & (F.col("load_status") == "SUCCESS")).select(
+            "table_name", F.col("updated_date").alias("run_date"), "load_status", "records_loaded")
+        parts.append(logged.join(run_counts(wh.read(table), key, monthly_schedule()), "run_date"))
+    return parts[0].unionByName(parts[1]).select(
+        "table_name", "run_date", "load_status", "new_ids", "new_versions", "records_loaded", "snapshot_rows", "current_rows")
 
 
 def load_doctor_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ load also takes the rows of ids that earlier runs rejected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +27,7 @@ from wardwise.operators.calendar import Calendar
 from wardwise.operators.dedupe import latest_per_key, null_key_rows
 from wardwise.operators.keys import assign_keys, max_key
 from wardwise.operators.quality import broken_columns
-from wardwise.operators.scd2 import current_rows, scd2_merge
+from wardwise.operators.scd2 import current_rows, run_counts, scd2_backfill, scd2_merge
 from wardwise.plans.control import SEED_DATE, LoadControl
 from wardwise.plans.schemas import (
     ADMISSIONS_RAW, DOCTOR_ATTRS, DOCTOR_TRACKED, FEEDS, PATIENT_ATTRS, PATIENT_TRACKED, PROCEDURES_RAW, WIDTHS,
@@ -106,6 +107,30 @@ def open_rejects(wh: Warehouse, feed: str) -> DataFrame:
     return latest_per_key(wh.read(rejects), key, order_by="run_at").join(wh.read(fact).select(key), key, "left_anti")
 
 
+DIMENSIONS = {
+    "patients": ("dim_patient", "patient_id", "patient_key", PATIENT_ATTRS),
+    "doctors": ("dim_doctor", "doctor_id", "doctor_key", DOCTOR_ATTRS),
+}
+
+
+def load_history(wh: Warehouse, control: LoadControl, feed: str, staged: DataFrame, schedule: Sequence[datetime], tracked: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Load a dimension as a schedule of past runs would have, and log each of them.
+
+    All versions are written once; :func:`as_of_run` reads the dimension as any
+    of the runs left it.  The load-control log gets every run's RUNNING and SUCCESS
+    row with its count, published together with the versions.  Returns a row per
+    run: run_date, new_ids, new_versions, snapshot_rows and current_rows.
+    """
+    table, bk, sk, attrs = DIMENSIONS[feed]
+    versions = scd2_backfill(staged, bk, sk, attrs, tracked, schedule, null_safe)
+    run = wh.new_run()
+    path = wh.stage(table, versions, run)
+    counts = run_counts(wh.spark.read.schema(wh.specs[table].schema).parquet(path), bk, schedule)
+    rows = sorted(counts.collect())  # one for each run
+    control.publish_runs(run, {table: path}, feed, [(r.run_date, r.new_ids + r.new_versions) for r in rows])
+    return wh.spark.createDataFrame(rows, counts.schema)
+
+
 def load_dimension(
     wh: Warehouse,
     control: LoadControl,
@@ -121,10 +146,7 @@ def load_dimension(
     With ``tracked`` empty the load only adds unseen keys (the doctor load's
     default).  A run that changes nothing commits no new snapshot.
     """
-    table, bk, sk, attrs = {
-        "patients": ("dim_patient", "patient_id", "patient_key", PATIENT_ATTRS),
-        "doctors": ("dim_doctor", "doctor_id", "doctor_key", DOCTOR_ATTRS),
-    }[feed]
+    table, bk, sk, attrs = DIMENSIONS[feed]
 
     def body(rows: DataFrame, run: int) -> tuple[int, int, dict[str, str]]:
         # The merge reads the latest rows for each count and write.
@@ -204,16 +226,10 @@ def apply_restaged(fact: DataFrame, restaged: DataFrame, load_ts: datetime) -> D
 
     NULL overwrites; every other column keeps its loaded value.
     """
-    upd = restaged.select(F.col("admission_id").alias("__aid"), *_discharge_values(restaged))
-    j = fact.join(upd, fact["admission_id"] == upd["__aid"], "inner")
-    keep = [c for c in fact.columns if c not in (
-        "discharge_date_key", "discharge_time_key", "length_of_stay_days", "treatment_cost",
-        "insurance_claim_amount", "updated_date")]
-    return j.select(
-        *[fact[c] for c in keep],
-        upd["discharge_date_key"], upd["discharge_time_key"], upd["length_of_stay_days"],
-        upd["treatment_cost"], upd["insurance_claim_amount"], ts_lit(load_ts).alias("updated_date"),
-    ).select(*fact.columns)
+    names = ["discharge_date_key", "discharge_time_key", "length_of_stay_days", "treatment_cost", "insurance_claim_amount"]
+    values = F.struct(*_discharge_values(restaged)).alias("__new")
+    changed = {c: F.col(f"__new.{c}").alias(c) for c in names} | {"updated_date": ts_lit(load_ts).alias("updated_date")}
+    return fact.join(restaged.select("admission_id", values), "admission_id").select(*[changed.get(c, F.col(c)) for c in fact.columns])
 
 
 def staged_values(feed: StructType) -> Column:
@@ -227,6 +243,21 @@ def admission_reject_rows(rows: DataFrame, reason: F.Column, load_ts: datetime)
                        staged_values(ADMISSIONS_RAW))
 
 
+def known_stays(wh: Warehouse, latest: DataFrame) -> tuple[DataFrame, int]:
+    """The loaded rows of a slice's stays, kept for its load, and the largest key in use.
+
+    Both come from one pass over the fact; the key is observed on the way.
+    """
+    fact = wh.read("fact_admission")
+    if not wh.table_commits("fact_admission"):
+        return fact, 0
+    keys = Observation()
+    seen = fact.observe(keys, F.max("admission_key").alias("largest"))
+    known = seen.join(latest.select("admission_id"), "admission_id", "left_semi").select(fact.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    known.count()
+    return known, keys.get["largest"] or 0
+
+
 def load_admissions(
     wh: Warehouse, control: LoadControl, staged: DataFrame, load_ts: datetime, calendar: Calendar,
     enforce_rules: bool = False, retry_rejects: bool = False,
@@ -240,28 +271,28 @@ def load_admissions(
     """
 
     def body(rows: DataFrame, run: int) -> tuple[int, int, dict[str, str]]:
-        latest = latest_per_key(rows, "admission_id")
-        fact = wh.read("fact_admission")
-        known = fact.select(F.col("admission_id").alias("__aid"))
-        new = latest.join(known, latest["admission_id"] == known["__aid"], "left_anti")
-        restaged = latest.join(known, latest["admission_id"] == known["__aid"], "left_semi")
+        latest = latest_per_key(rows, "admission_id").persist(StorageLevel.MEMORY_AND_DISK)
+        known, largest = known_stays(wh, latest)
+        new = latest.join(known.select("admission_id"), "admission_id", "left_anti").select(latest.columns)
         classified = classify_admissions(new, wh.read("dim_patient"), wh.read("dim_doctor"), calendar)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        written = Observation()
         try:
             passing = classified.filter(F.col("__reason").isNull())
-            keyed, inserted = assign_keys(passing, "admission_id", "admission_key", max_key(fact, "admission_key"))
-            updates = apply_restaged(fact, restaged, load_ts)
+            keyed, inserted = assign_keys(passing, "admission_id", "admission_key", largest)
+            updates = apply_restaged(known, latest, load_ts)
             delta = admission_fact_rows(keyed, load_ts).unionByName(updates)
             rejects = admission_reject_rows(null_key_rows(rows, "admission_id"), F.lit("null_key"), load_ts).unionByName(
                 admission_reject_rows(classified.filter(F.col("__reason").isNotNull()), F.col("__reason"), load_ts)
             )
             paths = {
-                "fact_admission": wh.stage("fact_admission", delta, run),
+                "fact_admission": wh.stage("fact_admission", delta.observe(written, F.count(F.lit(1)).alias("n")), run),
                 "admission_rejects": wh.stage("admission_rejects", rejects, run),
             }
-            restaged_count = wh.spark.read.parquet(paths["fact_admission"]).count() - inserted
+            restaged_count = written.get["n"] - inserted
         finally:
-            classified.unpersist()
+            for frame in (latest, known, classified):
+                frame.unpersist()
         return inserted, inserted + restaged_count, paths
 
     return _run_load(control, "admissions", staged, load_ts, enforce_rules, body, retry_rejects)

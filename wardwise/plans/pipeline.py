@@ -12,19 +12,20 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardwise.functions.dates import month_start
+from wardwise.functions.dates import month_start, ts_lit
 from wardwise.operators.calendar import Calendar
 from wardwise.operators.keys import max_key
-from wardwise.operators.quality import failure_message, null_key_check
+from wardwise.operators.quality import contract_check, failure_message, null_key_check
 from wardwise.plans import loads, reports
 from wardwise.plans.control import LoadControl
 from wardwise.plans.loads import FeedLoad
-from wardwise.plans.schemas import TABLES
+from wardwise.plans.schemas import FEEDS, TABLES, WIDTHS
 from wardwise.sources.staging import Staging
 from wardwise.sources.warehouse import Warehouse
 
@@ -84,6 +85,12 @@ def quality_checks(wh: Warehouse, staging: Staging, at: datetime) -> list[dict]:
     return [r.asDict() for r in written.orderBy("audit_id").collect()]
 
 
+def column_rule_checks(wh: Warehouse, staging: Staging, at: datetime) -> None:
+    """Count what breaks the declared column rules in all feeds, and keep the counts."""
+    frames = [contract_check(staging.frame(table), table, WIDTHS[table], [key]) for table, key, _ in FEEDS.values()]
+    wh.append_log("column_rule_audit", reduce(DataFrame.unionByName, frames).withColumn("check_date", ts_lit(at)))
+
+
 @dataclass
 class RunReport:
     loads: list[FeedLoad] = field(default_factory=list)
@@ -181,6 +188,7 @@ def run_full_etl(
     report = RunReport()
     step = STEP_CHECKS
     try:
+        column_rule_checks(wh, staging, load_ts)
         report.checks = quality_checks(wh, staging, load_ts)
         failed = [c for c in report.checks if c["check_result"] == "FAILED"]
         if fail_on_quality and failed:

@@ -114,6 +114,8 @@ QUALITY_AUDIT = _schema(
     ("error_details", S), ("check_date", TS),
 )
 
+COLUMN_RULES = _schema(("table_name", S), ("column_name", S), ("rule", S), ("width", I), ("violations", L), ("check_date", TS))
+
 STREAM_BATCHES = _schema(("stream_name", S), ("query_id", S), ("batch_id", L), ("committed_at", TS))
 
 MONEY_TOTAL = T.DecimalType(15, 2)
@@ -147,6 +149,7 @@ TABLES = {
         TableSpec("quarantine", QUARANTINE, "append"),
         TableSpec("load_control", LOAD_CONTROL, "log"),
         TableSpec("data_quality_audit", QUALITY_AUDIT, "log"),
+        TableSpec("column_rule_audit", COLUMN_RULES, "log"),
         TableSpec("stream_batches", STREAM_BATCHES, "append"),
         TableSpec("daily_hospital_metrics", DAILY_METRICS, "period", ("metric_date",), period_col="metric_date", sort_by=("metric_date",)),
         TableSpec("department_performance", DEPARTMENT_PERFORMANCE, "period", ("department", "metric_month"), period_col="metric_month", sort_by=("metric_month",)),

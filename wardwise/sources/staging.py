@@ -64,8 +64,12 @@ def stage_ingest(batch: DataFrame, schema: T.StructType, load_ts: datetime, sour
 
 
 def append_to_feed(spark: SparkSession, feed_path: str, batch: DataFrame) -> None:
-    """Append a typed batch to a feed folder; existing files are never rewritten."""
-    batch.write.mode("append").parquet(feed_path)
+    """Append a typed batch to a feed folder; existing files are never rewritten.
+
+    The feed has no commit records, so files only move into place when all
+    tasks are done, and a failed append leaves none of the batch behind.
+    """
+    batch.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(feed_path)
 
 
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
