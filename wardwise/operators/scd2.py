@@ -197,18 +197,16 @@ def run_counts(dim: DataFrame, business_key: str, schedule: Sequence[datetime])
     Returns run_date, new_ids, new_versions, snapshot_rows and current_rows.
     The versions are read twice, however many runs there were.
     """
-    start, end = F.col("effective_start_date"), F.col("effective_end_date")
-    firsts = dim.groupBy(business_key).agg(F.min(start).alias("first")).groupBy("first").agg(F.count("*").alias("new_ids"))
-    sizes = []
-    for k, at in enumerate(schedule):
-        there = start <= ts_lit(at)
-        current = there & (end.isNull() | (end >= ts_lit(at)))
-        sizes += [F.count_if(start == ts_lit(at)).alias(f"o{k}"), F.count_if(there).alias(f"s{k}"), F.count_if(current).alias(f"c{k}")]
-    cells = [F.struct(ts_lit(at).alias("run_date"), F.col(f"o{k}").alias("opened"), F.col(f"s{k}").alias("snapshot_rows"), F.col(f"c{k}").alias("current_rows")) for k, at in enumerate(schedule)]
-    runs = dim.agg(*sizes).select(F.inline(F.array(*cells)))
-    new_ids = F.coalesce("new_ids", F.lit(0)).alias("new_ids")
-    return runs.join(firsts, F.col("run_date") == F.col("first"), "left").select(
-        "run_date", new_ids, (F.col("opened") - new_ids).alias("new_versions"), "snapshot_rows", "current_rows")
+    runs = F.explode(F.array(*[ts_lit(at) for at in schedule])).alias("run_date")
+    first = F.min("effective_start_date")
+    new_ids = dim.groupBy(business_key).agg(first.alias("run_date")).groupBy("run_date").agg(F.count("*").alias("new_ids"))
+    # A row for each pair of runs at most, then for each run that saw it.
+    spans = dim.groupBy("effective_start_date", "effective_end_date").agg(F.count("*").alias("n")).select("*", runs)
+    spans = spans.filter("effective_start_date <= run_date").groupBy("run_date").agg(
+        F.expr("sum(if(effective_start_date = run_date, n, 0))").alias("opened"), F.sum("n").alias("snapshot_rows"),
+        F.expr("sum(if(effective_end_date < run_date, 0, n))").alias("current_rows"))
+    found = dim.sparkSession.range(1).select(runs).join(spans, "run_date", "left").join(new_ids, "run_date", "left").fillna(0)
+    return found.select("run_date", "new_ids", (F.col("opened") - F.col("new_ids")).alias("new_versions"), "snapshot_rows", "current_rows")
 
 
 def scd2_backfill(
