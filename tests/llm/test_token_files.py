@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -15,15 +16,23 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_pieces_equal_the_tokenizer(tokenizer_file):
+def odd_text(source):
+    parts = [" ", "\n", "\t", "a", "Bc", "'s", "'ll", "é", ".", ",", "12", "<|endoftext|>", "\u00a0", "中", "😀", "\u0301", " the", "\0", "\x1c", "w" * 70]
+    return "".join(source.choice(parts) for _ in range(source.randrange(9)))
+
+
+@pytest.mark.parametrize("change", [{}, {"normalizer": {"type": "Lowercase"}}])
+def test_ids_equal_the_tokenizer(tokenizer_file, monkeypatch, change):
+    """Also where pieces are forgotten on the way, and for a tokenizer that changes texts first."""
+    monkeypatch.setattr(tf, "KNOWN_PIECES", 300)
     with open(tokenizer_file, encoding="utf-8") as f:
-        encoder = tf.PieceIds(f.read())
+        encoder = tf.TextEncoder(json.dumps(json.load(f) | change))
+    assert encoder.by_piece == (not change)
     source = random.Random(1)
-    parts = [" ", "\n", "\t", "a", "Bc", "'s", "'ll", "é", ".", ",", "12", "<|endoftext|>", " ", "中", "😀", "́", " the", "\0", "\x1c"]
-    for _ in range(5000):
-        text = "".join(source.choice(parts) for _ in range(source.randrange(9)))
-        wanted = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), encoder.type).tolist() == wanted, repr(text)
+    for _ in range(100):
+        texts = [odd_text(source) for _ in range(50)]
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert np.frombuffer(ids, encoder.type).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("length", [4, 2048])

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from wardwise.llm import gated_network as gated
 from wardwise.llm.arrow_map import saved, slices
-from wardwise.llm.words import mixed
+from wardwise.llm.words import stretch_hashes
 
 #: Words with codes, the end among them; the rest share SHAPES codes.
 CODES = 1024
@@ -47,29 +46,17 @@ _LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 def word_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit numbers of all words, whose last three bits tell the shape, and the number of words of each text.
 
-    Words are hashed by eight bytes at a time.  The shape tells whether a word
+    The shape tells whether a word
     is long, ends in a letter, and has letters beyond ASCII.
     """
     data = b" ".join(texts) + b" " * 9
     raw = np.frombuffer(data, np.uint8)
     edges = np.flatnonzero(np.diff(_INSIDE[raw].view(np.int8), prepend=0))
     starts, ends = edges[::2], edges[1::2]
-    lengths = ends - starts
-    eight = np.ndarray(len(raw) - 7, ">u8", raw, strides=(1,))
-    ids = lengths.astype(np.uint64)
-    beyond = np.zeros(len(starts), bool)
-    rows = np.arange(len(starts))
-    for k in range(8):
-        rows = rows[lengths[rows] > 8 * k]
-        spare = (8 * np.clip(8 * (k + 1) - lengths[rows], 0, 7)).astype(np.uint64)
-        part = eight[starts[rows] + 8 * k].astype(np.uint64) >> spare
-        beyond[rows] |= part & np.uint64(0x8080808080808080) != 0
-        ids[rows] = mixed(ids[rows] * np.uint64(0x9E3779B97F4A7C15) + part)
-    for row in rows[lengths[rows] > 64]:
-        ids[row] = int.from_bytes(blake2b(data[starts[row] : ends[row]], digest_size=8).digest())
-    shape = (lengths > 8) + 2 * _LETTER[raw[ends - 1]] + 4 * beyond
+    beyond = np.append(0, np.cumsum(raw >= 0x80))
+    shape = (ends - starts > 8) + 2 * _LETTER[raw[ends - 1]] + 4 * (beyond[ends] > beyond[starts])
     places = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
-    return (ids & ~np.uint64(7) | shape.astype(np.uint64)).view(np.int64), np.diff(places)
+    return (stretch_hashes(data, starts, ends) & ~np.uint64(7) | shape.astype(np.uint64)).view(np.int64), np.diff(places)
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -19,80 +20,142 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wardwise.llm.arrow_map import saved, slices
+from wardwise.llm.words import stretch_hashes
 from wardwise.session import scratch_path
 
 LENGTH = 2048
 #: Sequences in each record batch but the last of a file.
 BATCH = 128
 END_ID = 0
-KNOWN_PIECES = 150_000
-
-_MANY_BLANKS = re.compile(r"\s\s(?:\s|\Z)")
-#: A word and the ASCII punctuation behind it, but for apostrophes, which may belong to a word.
-_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-
-
-@lru_cache(maxsize=1)
-def _byte_letters() -> dict[int, str]:
-    """The letter by which byte-level vocabularies write each byte: itself if it can be seen, else the next from U+0100."""
-    seen = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
-    hidden = [b for b in range(256) if b not in seen]
-    return {b: chr(b) for b in seen} | {b: chr(256 + k) for k, b in enumerate(hidden)}
-
-
-class PieceIds(dict):
-    """Ids of text pieces as bytes, asked of the tokenizer once and kept.
-
-    When KNOWN_PIECES are kept they become the older half, from which pieces
-    that occur again return, and the half before it goes.
+KNOWN_PIECES = 1_000_000
+#: New pieces that are tokenized as one text.
+LINES = 100
+
+_MANY_BLANKS = re.compile(r"\s\s\s|\s\s\Z")
+#: Blanks of ASCII.
+_BLANK = np.array([9 <= b <= 13 or 28 <= b <= 32 for b in range(256)])
+#: First bytes of blanks beyond ASCII.
+_FAR_BLANK = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2[\x80\x81]|\xe3\x80\x80")
+#: ASCII letters, and marks but for apostrophes, which may belong to a word.
+_LATIN = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
+_MARK = np.array([33 <= b < 127 and b != 39 and not chr(b).isalnum() for b in range(256)])
+#: What the tokenizer treats alike wherever a line begins with it.
+_WORD = re.compile(r" ?\S+")
+
+
+def blanks_pile_up(text: str) -> bool:
+    """Whether three blanks stand together, or two at the end."""
+    data = text.encode("utf-8", "surrogatepass")
+    blank = _BLANK[np.frombuffer(data, np.uint8)]
+    near = (blank[2:] & blank[1:-1] & blank[:-2]).any() or blank[-2:].all()
+    return bool(near or not text.isascii() and _FAR_BLANK.search(data)) and _MANY_BLANKS.search(text) is not None
+
+
+class TextEncoder:
+    """Encodes whole texts; each distinct piece of them is asked of the tokenizer once and kept.
+
+    A piece is a word with the blank before it, the marks behind it, or a line
+    break.  Byte-level vocabularies never join pieces unless blanks pile up; such texts go to the
+    tokenizer whole, as do those with special tokens, and all texts if the
+    vocabulary is of another kind.  Pieces are told apart by 64-bit hashes.
+    After KNOWN_PIECES all are forgotten.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.older: dict[str, bytes] = {}
-        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
         self.type = np.dtype("H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I")
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KNOWN_PIECES:
-            self.older = dict(self)
-            self.clear()
-        if ids := self.older.get(piece):
-            self[piece] = ids
-            return ids
-        word = _WORD.fullmatch(piece)
-        if not word:
-            ids = self.whole(piece)
-        elif word[2]:
-            ids = self[word[1]] + self[word[2]]
-        else:
-            letters = word[1].encode().decode("latin-1").translate(_byte_letters())
-            ids = array(self.type.char, [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
-        self[piece] = ids
-        return ids
-
-    def whole(self, text: str) -> bytes:
-        return array(self.type.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, equal to what the tokenizer itself returns.
-
-        A byte-level vocabulary never joins a line break, or a space with the
-        word behind it, to what stands before, unless blanks pile up; such
-        texts go to the tokenizer whole, as do those with special tokens.
-        """
-        if "\0" in text or self.special.search(text) or _MANY_BLANKS.search(text) or text[-1:].isspace():
-            return self.whole(text)
-        pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
-        return b"".join(map(self.__getitem__, pieces))
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        kind = json.loads(tokenizer_json)
+        split = kind.get("pre_tokenizer") or {}
+        plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+        self.by_piece = plain and not kind.get("normalizer") and kind["model"]["type"] == "BPE" and not kind["model"].get("ignore_merges")
+        self.line_break = self.whole("\n")[0]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[int, int] = {}  # hash: number of the piece
+        self.starts, self.sizes = array("q"), array("q")
+        self.ids = array(self.type.char)
+
+    def whole(self, text: str) -> array:
+        return array(self.type.char, self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def learn(self, pieces: list[str]) -> None:
+        """Keep the ids of new pieces.  All that have no blank but the first go to the tokenizer together, a line each."""
+        alone = [k for k, piece in enumerate(pieces) if not _WORD.fullmatch(piece)]
+        lines = pieces
+        if alone:
+            lines = list(pieces)
+            for k in alone:
+                lines[k] = "-"
+        # Short texts, and without offsets, cost the tokenizer least.
+        parts = ["\n".join(lines[k : k + LINES]) + "\n" for k in range(0, len(lines), LINES)]
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        ids = np.array([x for part in encoded for x in part.ids], self.type)
+        ends = np.flatnonzero(ids == self.line_break)
+        starts = np.append(0, ends[:-1] + 1)
+        self.starts.frombytes((starts + len(self.ids)).tobytes())
+        self.sizes.frombytes((ends - starts).tobytes())
+        self.ids.frombytes(ids.tobytes())
+        for k in alone:
+            own = self.whole(pieces[k])
+            at = k - len(pieces)
+            self.starts[at], self.sizes[at] = len(self.ids), len(own)
+            self.ids += own
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, equal to what the tokenizer itself returns."""
+        out: list[bytes] = [b""] * len(texts)
+        pieced = []
+        for k, text in enumerate(texts):
+            if not self.by_piece or text[-1:].isspace() or self.special.search(text) or blanks_pile_up(text):
+                out[k] = self.whole(text).tobytes()
+            elif text:
+                pieced.append(k)
+        if not pieced:
+            return out
+        if len(self.known) > KNOWN_PIECES:
+            self.forget()
+        # Line breaks keep texts apart.
+        data = "\n".join(texts[k] for k in pieced).encode("utf-8", "surrogatepass") + b"\n" * 8
+        raw = np.frombuffer(data, np.uint8)[:-7]
+        begins = (raw == 32) | (raw == 10)
+        begins[1:] |= raw[:-1] == 10
+        begins[1:] |= _MARK[raw[1:]] & _LATIN[raw[:-1]]
+        accented = (raw[:-2] == 0xC3) & (raw[1:-1] != 0x97) & (raw[1:-1] != 0xB7)
+        begins[2:] |= _MARK[raw[2:]] & accented
+        begins[0] = True
+        edges = np.flatnonzero(begins)
+        starts, ends = edges[:-1], edges[1:]
+        distinct, first, which = np.unique(stretch_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        numbers = [self.known.get(h, -1) for h in distinct.tolist()]
+        new = [k for k, number in enumerate(numbers) if number < 0]
+        if new:
+            for k, number in zip(new, range(len(self.starts), len(self.starts) + len(new)), strict=True):
+                numbers[k] = self.known[int(distinct[k])] = number
+            places = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self.learn([data[a:b].decode("utf-8", "surrogatepass") for a, b in places])
+        number = np.array(numbers)[which]
+        sizes = np.array(self.sizes)[number]
+        # The break behind each text is none of its pieces.
+        lengths = np.array([len(texts[k].encode("utf-8", "surrogatepass")) for k in pieced])
+        text_ends = np.cumsum(lengths + 1) - 1
+        breaks = np.searchsorted(starts, text_ends[:-1])
+        sizes[breaks] = 0
+        done = np.cumsum(sizes)
+        place = np.repeat(np.array(self.starts)[number] - (done - sizes), sizes) + np.arange(done[-1])
+        ids = np.array(self.ids)[place]
+        edges = np.concatenate(([0], done[breaks], done[-1:]))
+        for k, a, b in zip(pieced, edges[:-1], edges[1:], strict=True):
+            out[k] = ids[a:b].tobytes()
+        return out
 
 
 @lru_cache(maxsize=1)
-def _piece_ids(tokenizer_json: str) -> PieceIds:
-    return PieceIds(tokenizer_json)
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    return TextEncoder(tokenizer_json)
 
 
 def _schema(id_type: np.dtype, length: int) -> pa.Schema:
@@ -117,7 +180,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col:
     tokenizer = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _piece_ids(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         schema, width = _schema(encoder.type, length), encoder.type.itemsize
         end = np.array([END_ID], encoder.type).tobytes()
         path = f"{folder}/{uuid.uuid4().hex}.arrow"
@@ -144,10 +207,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col:
                 writer.write_batch(pa.RecordBatch.from_arrays(arrays, schema=schema))
 
             for batch in slices(batches):
-                for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                docs_, texts = (c.to_pylist() for c in batch.columns)
+                for doc, ids in zip(docs_, encoder.encode([t or "" for t in texts]), strict=True):
                     first, any_row = first if any_row else doc, True
                     begun.append((doc, len(waiting) // width))
-                    waiting += encoder.encode(text or "") + end
+                    waiting += ids + end
                     while len(waiting) >= full:
                         put(bytes(waiting[:full]), [x for x in begun if x[1] < BATCH * length])
                         begun = [(d, k - BATCH * length) for d, k in begun if k >= BATCH * length]

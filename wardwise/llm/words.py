@@ -7,6 +7,7 @@ vector operations however many words it has.
 from __future__ import annotations
 
 from functools import cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -61,6 +62,24 @@ def words_of(points: np.ndarray, inside: np.ndarray) -> Words:
     return Words(mixed(hashes ^ lengths.astype(np.uint64)), starts, ends)
 
 
+def stretch_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of bytes, read eight at a time; eight more bytes must follow the last one.
+
+    Stretches of over 64 bytes are hashed one by one.
+    """
+    lengths = ends - starts
+    eight = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
+    hashes, rows = lengths.astype(np.uint64), np.arange(len(starts))
+    for k in range(8):
+        rows = rows[lengths[rows] > 8 * k]
+        spare = (8 * np.clip(8 * (k + 1) - lengths[rows], 0, 7)).astype(np.uint64)
+        part = eight[starts[rows] + 8 * k].astype(np.uint64) >> spare
+        hashes[rows] = mixed(hashes[rows] * np.uint64(0x9E3779B97F4A7C15) + part)
+    for row in rows[lengths[rows] > 64]:
+        hashes[row] = int.from_bytes(blake2b(data[starts[row] : ends[row]], digest_size=8).digest())
+    return hashes
+
+
 def windows(hashes: np.ndarray, offsets: range | tuple[int, ...]) -> np.ndarray:
     """One hash for each position, of the words at these offsets from it; the last offset is the largest."""
     n = max(0, len(hashes) - offsets[-1])
