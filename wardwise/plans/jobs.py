@@ -185,6 +185,11 @@ def readmission_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.readmission_rates(wh.read("fact_admission"), wh.read("dim_patient"), wh.read("dim_doctor"))
 
 
+def stay_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = nightly_warehouse(spark, sf_dir)
+    return reports.stay_cube(wh.read("fact_admission"), wh.read("dim_patient"), wh.read("dim_doctor"))
+
+
 def shift_workload(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = nightly_warehouse(spark, sf_dir)
     return reports.shift_workload(wh.read("fact_admission"), wh.read("fact_procedure"), DEFAULT_CALENDAR)
@@ -628,3 +633,15 @@ def stream_admission_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_procedure_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stream_warehouse(spark, sf_dir).read("fact_procedure")
+
+
+def stream_stay_bills(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A bill per stay after the procedure feed, then the admission feed, has run as a stream."""
+    from wardwise.streaming.fact_streams import run_stream
+    from wardwise.streaming.stay_bills import procedure_sink, stay_bills, stay_sink
+
+    wh, base = new_warehouse(spark, "bills"), sf_dir.rstrip("/")
+    for feed, sink in (("procedures", procedure_sink(wh)), ("admissions", stay_sink(wh))):
+        table, _, schema = FEEDS[feed]
+        run_stream(spark, f"{base}/{table}.parque[t]", schema, sink, f"{wh.root}/_checkpoints/{feed}")
+    return stay_bills(wh)

@@ -505,3 +505,23 @@ def retried_rejects(rejects: DataFrame, feed: str, key: str, first: datetime, la
     both = reasons(first, "first_reason").join(reasons(last, "last_reason"), "record_id", "left")
     status = F.when(F.col("last_reason").isNull(), "loaded").otherwise("rejected")
     return both.select(F.lit(feed).alias("table_name"), "record_id", "first_reason", status.alias("status"), "last_reason")
+
+
+def stay_cube(fact_admission: DataFrame, dim_patient: DataFrame, dim_doctor: DataFrame) -> DataFrame:
+    """Stays, patients, cost and claims by department, month, admission type and insurer, with all subtotals.
+
+    ``totalled`` names the labels that a row sums over, so that they are not
+    taken for stays without that label.  Stays are reduced to one row per
+    patient and labels before they are repeated for the sixteen groupings.
+    """
+    labels = ["department", "admission_month", "admission_type", "insurance_provider"]
+    patients = dim_patient.select("patient_key", "patient_id", "insurance_provider")
+    stays = fact_admission.join(patients, "patient_key", "left").join(dim_doctor.select("doctor_key", "department"), "doctor_key", "left")
+    stays = stays.withColumn("admission_month", F.trunc(key_to_date("admission_date_key"), "month"))
+    by_patient = stays.groupBy(*labels, "patient_id").agg(
+        F.count("*").alias("n"), F.sum("treatment_cost").alias("cost"), F.sum("insurance_claim_amount").alias("claims"))
+    return by_patient.cube(*labels).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 1, F.lit(c)) for c in labels]).alias("totalled"),
+        F.sum("n").alias("stays"), F.count_distinct("patient_id").alias("patients"),
+        F.sum("cost").cast("decimal(20,2)").alias("treatment_cost"), F.sum("claims").cast("decimal(20,2)").alias("insurance_claims"),
+    ).select("totalled", *labels, "stays", "patients", "treatment_cost", "insurance_claims")

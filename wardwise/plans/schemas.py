@@ -151,6 +151,8 @@ TABLES = {
         TableSpec("data_quality_audit", QUALITY_AUDIT, "log"),
         TableSpec("column_rule_audit", COLUMN_RULES, "log"),
         TableSpec("stream_batches", STREAM_BATCHES, "append"),
+        TableSpec("billed_stays", ADMISSIONS_RAW, "append"),
+        TableSpec("billed_procedures", PROCEDURES_RAW, "append"),
         TableSpec("daily_hospital_metrics", DAILY_METRICS, "period", ("metric_date",), period_col="metric_date", sort_by=("metric_date",)),
         TableSpec("department_performance", DEPARTMENT_PERFORMANCE, "period", ("department", "metric_month"), period_col="metric_month", sort_by=("metric_month",)),
         TableSpec("doctor_productivity", DOCTOR_PRODUCTIVITY, "period", ("doctor_key", "metric_month"), period_col="metric_month", sort_by=("metric_month",)),

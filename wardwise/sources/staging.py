@@ -79,22 +79,22 @@ CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 UNQUOTED_EMPTY = "\u0000"
 
 
-def file_ingest(
-    spark: SparkSession, folder: str, schema: T.StructType, ingest_ts: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Read delivered CSV files with a declared schema, no inference.
-
-    Returns (staged rows, quarantine).  Each row's ``source_file`` is the name
-    of the file it came from and ``load_timestamp`` the ingest time.  A line
-    that does not parse goes to the quarantine with its file name and text.
-    Empty unquoted fields are NULL; a quoted empty field stays an empty string.
+def file_ingest(spark: SparkSession, folder: str, schema: T.StructType, target: str, ingest_ts: datetime) -> tuple[DataFrame, DataFrame]:
+    """Stage every CSV file delivered to ``folder`` once, with a declared schema and no inference.
+
+    Rows are appended below ``target`` and records that do not parse go to a
+    quarantine there, with their file's name and text.  Both keep their
+    progress, so another start takes only files that came since, and one that
+    was interrupted goes on where it stopped.  Each row's ``source_file`` is the
+    name of its file and ``load_timestamp`` the ingest time.  Empty unquoted
+    fields are NULL; a quoted empty field stays an empty string.
+
+    Returns all staged rows and the whole quarantine.
     """
     data_fields = [f for f in schema.fields if f.name not in ("load_timestamp", "source_file")]
-    read_schema = T.StructType(data_fields + [T.StructField("_corrupt_record", T.StringType())])
-    raw = (
-        spark.read.schema(read_schema)
+    lines = (
+        spark.readStream.schema(T.StructType([*data_fields, T.StructField("_corrupt_record", T.StringType())]))
         .option("header", True)
-        .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("quote", '"')
         .option("escape", '"')
@@ -104,12 +104,18 @@ def file_ingest(
         .option("timestampNTZFormat", CSV_TIMESTAMP)
         .option("enforceSchema", False)
         .csv(folder)
-        .withColumn("__file", F.col("_metadata.file_name"))
-    )
-    raw = raw.persist()
-    good = raw.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
-    staged = typed(good.withColumn("source_file", F.col("__file")).withColumn("load_timestamp", ts_lit(ingest_ts)), schema)
-    quarantine = raw.filter(F.col("_corrupt_record").isNotNull()).select(
-        F.col("__file").alias("file_name"), F.col("_corrupt_record").alias("line"), ts_lit(ingest_ts).alias("ingested_at")
+        .select("*", F.col("_metadata.file_name").alias("source_file"), ts_lit(ingest_ts).alias("load_timestamp"))
     )
+    # Both parts name all columns: a parser that may skip some misses errors in them.
+    parsed = F.to_json(F.struct(*[f.name for f in data_fields])).alias("parsed_values")
+    parts = {
+        "rows": typed(lines.filter(F.col("_corrupt_record").isNull()), schema),
+        "quarantine": lines.filter(F.col("_corrupt_record").isNotNull()).select(
+            F.col("source_file").alias("file_name"), F.col("_corrupt_record").alias("line"), parsed, F.col("load_timestamp").alias("ingested_at")),
+    }
+    target = target.rstrip("/")
+    for name, part in parts.items():
+        writer = part.writeStream.format("parquet").option("checkpointLocation", f"{target}/progress/{name}")
+        writer.trigger(availableNow=True).start(f"{target}/{name}").awaitTermination()
+    staged, quarantine = (spark.read.schema(part.schema).parquet(f"{target}/{name}") for name, part in parts.items())
     return staged, quarantine

@@ -27,10 +27,12 @@ from wardwise.sources.warehouse import Warehouse
 UPDATABLE = ["discharge_date_key", "discharge_time_key", "length_of_stay_days", "treatment_cost", "insurance_claim_amount"]
 
 
-class _Sink:
+class StreamSink:
+    """Publishes each micro-batch of a stream once, together with its batch id."""
+
     stream_name = ""
 
-    def __init__(self, wh: Warehouse, calendar: Calendar):
+    def __init__(self, wh: Warehouse, calendar: Calendar | None = None):
         self.wh = wh
         self.calendar = calendar
         self.checkpoint: str | None = None
@@ -60,7 +62,7 @@ class _Sink:
         self.apply(batch, batch_id)
 
 
-class AdmissionStreamSink(_Sink):
+class AdmissionStreamSink(StreamSink):
     """Upserts the admission fact per delivery.
 
     A stay not yet loaded inserts at its first delivery that passes the load
@@ -119,7 +121,7 @@ class AdmissionStreamSink(_Sink):
         self.publish(batch_id, {"fact_admission": delta, "admission_rejects": rejects}, datetime.now())
 
 
-class ProcedureStreamSink(_Sink):
+class ProcedureStreamSink(StreamSink):
     """Appends procedures per delivery against the admission fact as it then stood.
 
     A stay counts as loaded at a delivery when its created_date is at or
@@ -162,7 +164,7 @@ class ProcedureStreamSink(_Sink):
         self.publish(batch_id, {"fact_procedure": facts, "procedure_rejects": rejects}, datetime.now())
 
 
-def run_stream(spark: SparkSession, source: str, schema, sink: _Sink, checkpoint: str, max_files: int | None = None) -> None:
+def run_stream(spark: SparkSession, source: str, schema, sink: StreamSink, checkpoint: str, max_files: int | None = None) -> None:
     """Process everything available in ``source`` through ``sink``, then stop.
 
     Progress lives in ``checkpoint``; starting again with the same checkpoint
