@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 from wardwise.llm.decontamination import LEAST_WORDS, SEEDS, find_overlaps, without_leaks
@@ -24,6 +25,24 @@ def test_leaks_are_found_with_replaced_words_and_others_are_not(spark):
     assert find_overlaps(docs.limit(0), items).count() == find_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_recall_at_every_length(spark):
+    """Made-up items of 6 to 20 words, a fifth of them replaced at random places."""
+    source = random.Random(5)
+    items, docs = [], []
+    for n in range(6, 21):
+        for k in range(20):
+            words = [f"w{source.randrange(10**6)}" for _ in range(n)]
+            items.append((len(items), " ".join(words)))
+            for at in source.sample(range(n), n // 5):
+                words[at] = "other"
+            docs.append((len(docs), f"{'before ' * 30}{' '.join(words)}{' after' * 30}"))
+    found = find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert all(d == i for d, i in pairs)
+    for first in range(0, len(docs), 20):
+        assert sum((k, k) in pairs for k in range(first, first + 20)) >= 18, first
+
+
 def test_odd_rows(spark, odd_documents):
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     assert without_leaks(odd_documents, items).count() == odd_documents.count()

@@ -1,3 +1,5 @@
+import re
+
 from wardwise.llm import personal_data as pd
 
 #: Made up for the tests; none belongs to anyone.
@@ -19,6 +21,16 @@ def test_a_distant_mention_of_the_same_number_is_found(spark):
     assert [(s.kind, text[s.start : s.end].strip(), s.base) for s in found] == [("phone", PHONE, True), ("phone", "(555) 010-7788", False)]
 
 
+def test_added_spans_can_be_what_they_are_called(spark):
+    """Made-up order numbers of as many digits as cards, in texts that also hold cards."""
+    rows = [(k, f"card {CARD}, order {4111000000000000 + 7 * k} and {20250000000000 + k}, call {PHONE}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    for r in pd.find_personal_data(docs, pd.train(docs)).collect():
+        values = [(s.kind, re.sub("[^0-9]", "", texts[r.doc_id][s.start : s.end])) for s in r.spans]
+        assert all(pd.passes_luhn(digits) for kind, digits in values if kind == "card")
+
+
 def test_odd_rows(odd_documents, no_documents):
     field = pd.train(no_documents)
     assert all(r.spans == [] for r in pd.find_personal_data(odd_documents, field).collect())

@@ -15,6 +15,10 @@ from wardwise.llm.words import Words, alphanumeric, code_points, windows, words_
 #: Places of the words that count in each seed; the others may differ.  Of 13
 #: words, any two may be replaced and one of these seeds still fits somewhere.
 SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 4, 6), (0, 1, 3, 4, 5, 6))
+#: The same for items of fewer words, of which one in five may be replaced.
+SHORT_SEED = (0, 1, 2)
+#: Items of fewer words occur in ordinary speech.
+FEWEST_WORDS = 6
 #: An overlap counts from this many words, or from the whole item if it is shorter.
 LEAST_WORDS = 13
 #: Share of equal words in an overlap.
@@ -29,10 +33,10 @@ def tokens(text: str | None) -> Words:
     return words_of(points, alphanumeric()[points])
 
 
-def seeds(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each seed, its number and its hash at every place where it fits."""
-    for k, places in enumerate(SEEDS):
-        yield k, windows(hashes, places)
+def seeds(hashes: np.ndarray, used: tuple[tuple[int, ...], ...]) -> Iterator[np.ndarray]:
+    """For each seed, its hash at every place where it fits."""
+    for places in used:
+        yield windows(hashes, places)
 
 
 def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
@@ -64,7 +68,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", ite
     has at least 13 words, or the whole item if that is shorter, and four
     fifths of its words are equal.  Null and empty texts overlap nothing, nor
     do items of under six words, which occur in ordinary speech.  Rows
-    without an id are left out.
+    without an id are left out.  Ids are whole numbers; repeated rows give one
+    overlap.
 
     Seeds of documents are sent on only if a small filter built from the
     benchmark's seeds may hold them; a join then finds the items.
@@ -73,7 +78,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", ite
 
     def item_row(item, text):
         hashes = tokens(text).hashes
-        found = [(int(h), at) for _, values in seeds(hashes) for at, h in enumerate(values.view(np.int64))]
+        own = () if len(hashes) < FEWEST_WORDS else SEEDS if len(hashes) >= LEAST_WORDS else (SHORT_SEED,)
+        found = [(int(h), at) for values in seeds(hashes, own) for at, h in enumerate(values.view(np.int64))]
         yield item, hashes.view(np.int64).tolist(), [h for h, _ in found], [at for _, at in found]
 
     benchmark = saved(
@@ -87,12 +93,15 @@ def find_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", ite
     seed_rows = benchmark.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
     seed_rows = seed_rows.select("item_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("item_place"))
     known = spark.sparkContext.broadcast(build_filter(seed_rows, "seed"))
+    # Short seeds fit in many places, so documents are searched for them only if an item needs them.
+    any_short = not benchmark.where(F.size("item_words").between(FEWEST_WORDS, LEAST_WORDS - 1)).isEmpty()
+    used = (*SEEDS, SHORT_SEED) if any_short else SEEDS
     longest = benchmark.agg(F.max(F.size("item_words"))).first()[0] or 0
 
     def regions(doc, text):
         words = tokens(text)
         hits: list[tuple[int, int]] = []
-        for _, values in seeds(words.hashes):
+        for values in seeds(words.hashes, used):
             at = np.flatnonzero(known.value.may_hold(values))
             hits += zip(at.tolist(), values[at].view(np.int64).tolist(), strict=True)
         hits.sort()

@@ -71,10 +71,10 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(examples: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageModel:
-    """Train on (language, buckets, weights) by stochastic gradient descent.
+def fit(examples: list[tuple[str, np.ndarray, np.ndarray, int]]) -> LanguageModel:
+    """Train on (language, buckets, weights, document) by stochastic gradient descent.
 
-    A fifth of the examples is kept apart.  On these the scores are
+    A fifth of the documents is kept apart, with all their snippets.  On these the scores are
     calibrated: divided by the temperature of the highest likelihood, and
     accepted from the least score above which PRECISION of the answers are
     right.
@@ -83,9 +83,10 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageModel:
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0)
     random = np.random.default_rng(7)
-    order = random.permutation(len(examples))
+    documents = np.array([e[3] for e in examples])
+    held_out = np.isin(documents, random.permutation(np.unique(documents))[::5])
     labels = np.array([languages.index(e[0]) for e in examples])
-    apart, used = order[::5], order[np.arange(len(order)) % 5 > 0]
+    apart, used = np.flatnonzero(held_out), np.flatnonzero(~held_out)
     embeddings = random.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
     layer = random.normal(0, 0.1, (SIZE, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
@@ -133,19 +134,19 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
     draw = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
 
-    def count(lang, text):
+    def count(document, lang, text):
         words = (text or "").split()
         for part in [text, *(" ".join(words[len(words) // 3 :][:n]) for n in SNIPPETS)]:
             ids, counts = np.unique(groups(part), return_counts=True)
             if len(ids):
-                yield lang, ids.tolist(), (counts / counts.sum()).tolist()
+                yield lang, ids.tolist(), (counts / counts.sum()).tolist(), document
 
-    chosen = labelled.where(draw < F.element_at(share, F.col(lang_col))).select(lang_col, text_col)
-    rows = map_rows(chosen, count, "lang string, ids array<int>, weights array<float>").toArrow()
-    columns = (rows["lang"].to_pylist(), rows["ids"], rows["weights"])
-    examples = [(lang, i.values.to_numpy().astype(np.int64), w.values.to_numpy()) for lang, i, w in zip(*columns, strict=True)]
+    chosen = labelled.where(draw < F.element_at(share, F.col(lang_col))).select(F.xxhash64(id_col), lang_col, text_col)
+    rows = map_rows(chosen, count, "lang string, ids array<int>, weights array<float>, document long").toArrow()
+    columns = (rows["lang"].to_pylist(), rows["ids"], rows["weights"], rows["document"].to_pylist())
+    examples = [(lang, i.values.to_numpy().astype(np.int64), w.values.to_numpy(), d) for lang, i, w, d in zip(*columns, strict=True)]
     # The order of rows depends on which task ends first; training must not.
-    return fit(sorted(examples, key=lambda e: (e[0], len(e[1]), e[1].tobytes(), e[2].tobytes())))
+    return fit(sorted(examples, key=lambda e: (e[0], len(e[1]), e[1].tobytes(), e[2].tobytes(), e[3])))
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -199,6 +199,17 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
     return fit([r[1:] for r in rows if r[0] == 2], [r for r in rows if r[0] < 2])
 
 
+def may_be(kind: str, value: str) -> bool:
+    """Whether a value has what every value of its kind has."""
+    digits = re.sub(r"[^0-9]", "", value)
+    return {
+        "email": "@" in value,
+        "ip": all(p.isdigit() and int(p) <= 255 for p in value.split(".")) and value.count(".") == 3,
+        "card": 14 <= len(digits) <= 19 and passes_luhn(digits),
+        "phone": 7 <= len(digits) <= 15 and "@" not in value,
+    }[kind]
+
+
 def find_spans(text: str | None, field: Field) -> list[Span]:
     """All personal data of a whole text by start, then kind: what patterns find, and what the field adds outside it."""
     found = pattern_spans(text or "")
@@ -206,7 +217,7 @@ def find_spans(text: str | None, field: Field) -> list[Span]:
     if any(not n.label for n in nodes):
         for node, chances in zip(nodes, field.chances(nodes), strict=True):
             best = int(chances.argmax())
-            if not node.label and best and chances[best] >= SURE:
+            if not node.label and best and chances[best] >= SURE and may_be(KINDS[best - 1], text[node.start : node.end].strip()):
                 found.append(Span(KINDS[best - 1], node.start, node.end, False))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
