@@ -1,6 +1,6 @@
 import random
 
-from wardwise.llm import mixing
+from wardwise.llm import arrow_map, mixing
 
 
 def targets(sizes, share=1.5, most=2.0):
@@ -40,3 +40,28 @@ def test_sources_meet_their_targets_and_reruns_agree(spark):
 def test_odd_rows(odd_documents, no_documents):
     assert mixing.mix(odd_documents).count() == 12 and mixing.mix(no_documents).count() == 0
     assert mixing.mixed_documents(odd_documents).columns == odd_documents.columns
+
+
+def test_open_documents_fly_again_until_few_are_left(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 20)
+    monkeypatch.setattr(mixing, "SPARE", 5)
+    monkeypatch.setattr(mixing, "LANDING", 15)
+    landed = []
+    saved = mixing.saved
+    monkeypatch.setattr(mixing, "saved", lambda df, label: landed.append(label) or saved(df, label))
+    docs = spark.range(4000).selectExpr("id doc_id", "repeat('w ', int(1 + id * 7 % 90)) text", "if(id % 3 = 0, 'a', 'b') source")
+    found = mixing.mix(docs).groupBy("source_size", "target").agg({"taken": "sum"}).collect()
+    assert landed.count("flight") > 1
+    assert len(found) == 2 and all(abs(r["sum(taken)"] - r.target) < 90 for r in found)
+
+
+def test_a_document_repeated_very_often_is_mixed(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LANDING", 10)
+    docs = spark.range(400).selectExpr("1L doc_id", "'a b c' text", "'s' source").union(spark.sql("select 2L, repeat('w ', 300), 't'"))
+    assert mixing.mix(docs).count() == 401
+
+
+def test_the_mix_is_the_same_if_ids_do_not_travel_to_the_texts(spark, monkeypatch, odd_documents):
+    taken = sorted(mixing.mixed_documents(odd_documents).select("doc_id").collect())
+    monkeypatch.setattr(arrow_map, "BROADCAST_ROWS", 0)
+    assert sorted(mixing.mixed_documents(odd_documents).select("doc_id").collect()) == taken

@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from wardwise.llm import arrow_map
 from wardwise.llm import near_duplicates as nd
 from wardwise.llm.components import connected_components
 
@@ -49,6 +51,28 @@ def test_components_of_a_long_path(spark):
     assert dict(map(tuple, connected_components(edges).collect())) == {k: 0 for k in range(1, 41)} | {100: 99}
 
 
+def test_walking_a_sorted_tree_ties_what_all_pairs_tie():
+    source = np.random.default_rng(4)
+    for tree in range(40):
+        base = source.integers(0, 1 << 32, (3, nd.TREES * nd.DEPTH), dtype=np.uint32)
+        signed = base[source.integers(0, 3, 30)]
+        other = source.random(signed.shape) < source.choice([0.05, 0.15, 0.3], (30, 1))
+        signed[other] = source.integers(0, 1 << 32, other.sum(), dtype=np.uint32)
+        first = tree % nd.TREES * nd.DEPTH
+        signed[:, first : first + 5] = 7  # the node that all of them share
+        ids = source.permutation(30).tolist()
+        rows = [(0, k, s.tobytes(), tree % nd.TREES) for k, s in zip(ids, signed, strict=True)]
+        plain = nd.groups_of(ids, lambda at, left, signed=signed: (signed[left] == signed[at]).mean(axis=1) >= nd.ESTIMATE)
+        assert sorted(nd.alike(rows, False)) == sorted(plain)
+
+
+def test_classes_are_the_same_if_ids_do_not_travel_to_the_texts(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string")
+    kept = sorted(nd.one_of_each(docs).collect())
+    monkeypatch.setattr(arrow_map, "BROADCAST_ROWS", 0)
+    assert sorted(nd.one_of_each(docs).collect()) == kept
+
+
 def test_prefixes_are_shortened_to_the_recall():
     length = nd.prefix_length(0.8, 0.999)
     assert 1 - (1 - 0.8**length) ** nd.TREES >= 0.999 > 1 - (1 - 0.8 ** (length + 1)) ** nd.TREES

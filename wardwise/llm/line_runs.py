@@ -91,7 +91,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Lines are compared whole; lines without a word never count and go if they
     lie inside a stretch.  Null texts stay null.  Repeated rows, equal in id
-    and text, are one document and stay alike.
+    and text, are one document and stay alike.  An older column
+    ``removed_lines`` is replaced.
     """
     cuts = repeated_stretches(docs, id_col, text_col, least_words)
     cuts = saved(cuts.groupBy("id", "key").agg(F.collect_list(F.struct("first", "last")).alias("__cuts")), "cuts")
@@ -105,7 +106,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     kept = F.filter(lines, lambda x, i: ~F.exists("__cuts", lambda c: i.between(c["first"], c["last"])))
     text = F.when(F.col("__cuts").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     removed = F.coalesce(F.aggregate("__cuts", F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1), F.lit(0))
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns], removed.alias("removed_lines"))
+    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed_lines"], removed.alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ MOST = 2.0
 BLOCK = 20_000
 #: Settled documents of each source, on average, that may change places in the landing.
 SPARE = 300
+#: Documents of one source that the landing takes at most; while more are open, they fly again.
+LANDING = 1_000
 _NEAR = 1e-9
 
 
@@ -87,11 +90,17 @@ def landing(units: list[tuple[int, float, int]]) -> Iterator[tuple[int, float]]:
     for _ in range(SPARE):
         over = sizes[taken].sum() - expected
         out, into = np.flatnonzero(taken), np.flatnonzero(~taken)
-        after = np.abs(over - sizes[out][:, None] + sizes[into])
-        if not after.size or after.min() >= abs(over):
+        if not len(out) or not len(into):
             break
-        i, j = np.unravel_index(after.argmin(), after.shape)
-        taken[out[i]], taken[into[j]] = False, True
+        # For each taken document, the others whose sizes enclose the one that would even it out.
+        into = into[np.argsort(sizes[into], kind="stable")]
+        above = np.searchsorted(sizes[into], sizes[out] - over)
+        near = np.stack([np.maximum(above - 1, 0), np.minimum(above, len(into) - 1)])
+        after = np.abs(over - sizes[out] + sizes[into[near]])
+        if after.min() >= abs(over):
+            break
+        side, i = np.unravel_index(after.argmin(), after.shape)
+        taken[out[i]], taken[into[near[side, i]]] = False, True
     yield from enumerate(taken.astype(float).tolist())
 
 
@@ -132,11 +141,21 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         names, kinds = df.columns, [f.type for f in to_arrow_schema(df.schema)]
         return df.repartition("source", "block").sortWithinPartitions("source", "block", F.desc("size"), "draw", "doc_id").mapInArrow(run, df.schema)
 
-    flown = saved(settle(units, flight), "flight")
     is_open = "spare or chance > 0 and chance < 1"
-    landed = settle(flown.where(is_open).withColumn("block", F.lit(0).cast("long")), landing)
+    settled, most = [], None
+    while True:
+        flown = saved(settle(units, flight), "flight")
+        settled.append(flown.where(f"not ({is_open})"))
+        units = flown.where(is_open)
+        still_open = units.groupBy("source").count().agg(F.max("count")).first()[0] or 0
+        # Rows that repeat one document may all be spare; then another flight settles nothing more.
+        if still_open <= LANDING or most is not None and still_open >= most:
+            break
+        most = still_open
+        units = units.withColumn("block", F.pmod(F.xxhash64("draw", F.lit(len(settled))), F.lit(-(-most // BLOCK))).cast("long"))
+    landed = settle(units.withColumn("block", F.lit(0).cast("long")), landing)
     copies = (F.col("whole") + F.col("chance").cast("long")).cast("long")
-    return flown.where(f"not ({is_open})").union(landed).select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+    return reduce(DataFrame.union, settled, landed).select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:

@@ -30,7 +30,7 @@ _FLIPS, _FACTORS = _RANDOM[: TREES * DEPTH], _RANDOM[TREES * DEPTH :] | np.uint6
 
 
 def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
-    """Shorten the matched prefix from a tree's full depth until pairs at the threshold meet in some tree often enough."""
+    """The prefix at which shortening may end: pairs at the threshold then meet in some tree often enough."""
     length = DEPTH
     while length > 1 and 1 - (1 - threshold**length) ** TREES < recall:
         length -= 1
@@ -115,9 +115,51 @@ def groups_of(ids: list[int], similar: Callable[[int, np.ndarray], np.ndarray])
 
 
 def alike(rows: list[tuple], _: bool) -> Iterator[tuple]:
-    """Rows whose signatures agree in enough places, tied to the least of them."""
+    """Rows whose signatures agree in enough places, tied to the least of them.
+
+    The rows lie below one node of a tree.  Sorted by their paths, those with
+    a long common prefix are neighbours.  The matched prefix starts at the
+    tree's full depth and is shortened hash by hash up to that node, or until
+    all rows are one family; each length compares only rows that it brings
+    together and that are not tied yet.
+    """
     signed = np.stack([np.frombuffer(r[2], np.uint32) for r in rows])
-    return groups_of([r[1] for r in rows], lambda at, left: (signed[left] == signed[at]).mean(axis=1) >= ESTIMATE)
+    first = rows[0][3] * DEPTH
+    order = np.lexsort(signed[:, first : first + DEPTH].T[::-1])
+    signed, ids = signed[order], np.array([r[1] for r in rows])[order]
+    paths = signed[:, first : first + DEPTH]
+    common = np.cumprod(paths[1:] == paths[:-1], axis=1).sum(axis=1)
+    family = np.arange(len(rows))
+    branch = family
+    for length in range(DEPTH, common.min(initial=DEPTH) - 1, -1):
+        starts = np.concatenate(([0], np.flatnonzero(common < length) + 1, [len(rows)]))
+        for a, b in zip(starts[:-1], starts[1:], strict=True):
+            if (family[a:b] != family[a]).any():
+                tie(signed, family, branch, np.arange(a, b))
+        if (family == family[0]).all():
+            break
+        branch = np.repeat(starts[:-1], np.diff(starts))
+    least = np.full(len(rows), np.iinfo(np.int64).max)
+    np.minimum.at(least, family, ids)
+    roots = least[family]
+    yield from zip(ids[ids != roots].tolist(), roots[ids != roots].tolist(), strict=True)
+
+
+def tie(signed: np.ndarray, family: np.ndarray, branch: np.ndarray, left: np.ndarray) -> None:
+    """Make one family of those among the rows ``left`` that similar signatures connect; rows of one branch were compared before."""
+    while len(left):
+        own = family[left] == family[left[0]]
+        group, left = left[own].tolist(), left[~own]
+        for at in group:  # grows on the way
+            if not len(left):
+                break
+            others = left[branch[left] != branch[at]]
+            found = others[(signed[others] == signed[at]).mean(axis=1) >= ESTIMATE]
+            if len(found):
+                reached = np.isin(family[left], family[found])
+                group += left[reached].tolist()
+                left = left[~reached]
+        family[group] = family[group[0]]
 
 
 def verified(rows: list[tuple], across: bool) -> Iterator[tuple]:
@@ -165,9 +207,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows without an id get no class.
 
     Texts with equal runs become one row first.  The others meet where the
-    paths of their signatures agree in some prefix tree; signatures that agree
-    in enough places form families, within which every pair is compared
-    exactly.  Links are counted inside the tasks and never written as pairs.
+    paths of their signatures share a prefix in some sorted tree; signatures
+    that agree in enough places form families, within which every pair is
+    compared exactly.  Links are counted inside the tasks and never written as pairs.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -186,11 +228,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = saved(worded.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "texts")
 
     firsts = worded.select(F.col("doc_id").alias("id"), "set_a", "set_b", "paths").join(texts.select("id", "set_a", "set_b"), ["id", "set_a", "set_b"], "left_semi")
-    paths = firsts.select("id", F.explode("paths").alias("path")).distinct()
+    paths = firsts.select("id", F.posexplode("paths").alias("tree", "path")).distinct()
     crowded = paths.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
     met = saved(paths.join(crowded, "path"), "paths")
     signatures = worded.select(F.col("doc_id").alias("id"), "signed").join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    rough = by_cell(in_cells(met.join(signatures, "id"), "path", "n"), "path", ("signed",), alike, "a long, b long")
+    rough = by_cell(in_cells(met.join(signatures, "id"), "path", "n"), "path", ("signed", "tree"), alike, "a long, b long")
     families = connected_components(rough)
     families = saved(families.union(families.select("root", "root").distinct()).toDF("id", "family"), "families")
 

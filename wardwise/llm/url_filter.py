@@ -39,7 +39,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
 
     Only entries valid at the capture's fetch time count.  The longest one
     decides; an allow list wins over a block list with the same entry.  URLs
-    that are null or have no host, and rows without a time, get none.
+    that are null or have no host, and rows without a time, get none.  Older
+    columns of these two names are replaced; repeated rows are judged alike.
 
     A capture meets list entries by equality, so a host with very many
     captures is split by the join like any large key; only short keys are
@@ -52,4 +53,4 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
     rank = F.struct(F.length("entry").alias("length"), (F.col("list") == "allow").alias("allowed"), F.col("list").alias("verdict"), F.col("entry").alias("entry"))
     best = hits.groupBy("__url", "__at").agg(F.max(rank).alias("__best"))
     joined = captures.join(best, (captures[url_col] == best["__url"]) & (captures[time_col] == best["__at"]), "left")
-    return joined.select(*[captures[c] for c in captures.columns], F.coalesce("__best.verdict", F.lit("none")).alias("verdict"), F.col("__best.entry").alias("matched_entry"))
+    return joined.select(*[captures[c] for c in captures.columns if c not in ("verdict", "matched_entry")], F.coalesce("__best.verdict", F.lit("none")).alias("verdict"), F.col("__best.entry").alias("matched_entry"))
