@@ -38,3 +38,4 @@ def test_odd_rows(odd_documents, no_documents):
     assert found.columns == [*odd_documents.columns, "removed_lines"]
     assert sorted(map(repr, found.drop("removed_lines").collect())) == sorted(map(repr, odd_documents.collect()))
     assert without_repeated_lines(no_documents).count() == 0
+    assert without_repeated_lines(found).columns == found.columns

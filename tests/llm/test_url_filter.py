@@ -21,3 +21,5 @@ def test_entries_count_while_they_stand(spark):
     assert found.columns == ["url", "fetched_at", "entry", "verdict", "matched_entry"] and found.count() == len(CAPTURES)
     assert [tuple(r)[:2] for r in found.where("verdict != entry").collect()] == []
     assert judge_captures(captures, changes.limit(0)).where("verdict != 'none'").count() == judge_captures(captures.limit(0), changes).count() == 0
+    again = judge_captures(found, changes)
+    assert again.columns == found.columns and sorted(map(repr, again.collect())) == sorted(map(repr, found.collect()))
