@@ -41,3 +41,9 @@ def clean_text(value: Column | str, normalize: bool = True) -> Column:
     if normalize:
         v = nfc(v)
     return blank_to_null(strip_white_space(v))
+
+
+def title_case(value: Column) -> Column:
+    """Each word with an upper-case first letter and the rest in lower case; words end at white space, which stays."""
+    words = F.split(F.lower(value), r"(?<=\p{IsWhite_Space})")
+    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.left(w, F.lit(1))), F.substring(w, 2, 2**31 - 1))), "")

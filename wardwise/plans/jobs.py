@@ -23,6 +23,8 @@ from wardwise.operators.dedupe import latest_per_key
 from wardwise.operators.keys import assign_keys
 from wardwise.operators.scd2 import changed_column_names, current_rows, run_counts, scd2_versions, version_at
 from wardwise.plans import loads, reports
+from wardwise.plans.changes import publish_changes
+from wardwise.plans.cleaning import clean_patients, write_clean_zone
 from wardwise.plans.control import LoadControl
 from wardwise.plans.pipeline import (
     DEFAULT_CALENDAR, default_loaders, open_warehouse, refresh_daily_metrics, refresh_department_performance,
@@ -244,8 +246,6 @@ def reconcile_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ------------------------------------------------------------ staged feeds
 def clean_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staged patient feed cleaned, one latest row per patient; rows without an id are counted in the log."""
-    from wardwise.plans.cleaning import clean_patients
-
     cleaned, dropped = clean_patients(staging(spark, sf_dir).frame("patients_raw"))
     log.warning("clean_staging: %d rows without a patient id dropped", dropped.count())
     return cleaned
@@ -558,6 +558,11 @@ def incremental_procedure_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return two_run_warehouse(spark, sf_dir).read("fact_procedure")
 
 
+def run_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the second of two incremental runs changed, after its changed rows were written for each table."""
+    return publish_changes(two_run_warehouse(spark, sf_dir), R1, scratch_path(spark, "changes"))
+
+
 def retry_rejected_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What became of the stays and procedures that the first run rejected once the second has tried them again."""
     wh = two_run_warehouse(spark, sf_dir, retry_rejects=True)
@@ -598,6 +603,14 @@ def strict_quality_gate_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.withColumn("record_count", F.col("record_count").cast("int"))
 
 
+def clean_zone_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nightly job over cleaned feeds: every stay it loads."""
+    zone, _ = write_clean_zone(staging(spark, sf_dir), scratch_path(spark, "clean-zone"), NIGHTLY)
+    wh = new_warehouse(spark, "clean-run")
+    run_full_etl(wh, zone, NIGHTLY)
+    return reports.treated_stays(wh.read("fact_admission"), wh.read("fact_procedure"), wh.read("dim_patient"), wh.read("dim_doctor"))
+
+
 def enforced_rules_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nightly job with the declared column rules enforced: the staged rows it takes out, and why."""
     wh = new_warehouse(spark, "enforced")
