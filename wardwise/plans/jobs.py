@@ -22,10 +22,10 @@ from wardwise.operators import quality
 from wardwise.operators.dedupe import latest_per_key
 from wardwise.operators.keys import assign_keys
 from wardwise.operators.scd2 import changed_column_names, current_rows, run_counts, scd2_versions, version_at
-from wardwise.plans import loads, reports
+from wardwise.plans import loads, pipeline, reports
 from wardwise.plans.changes import publish_changes
 from wardwise.plans.cleaning import clean_patients, write_clean_zone
-from wardwise.plans.control import LoadControl
+from wardwise.plans.control import SEED_DATE, LoadControl
 from wardwise.plans.pipeline import (
     DEFAULT_CALENDAR, default_loaders, open_warehouse, refresh_daily_metrics, refresh_department_performance,
     replace_periods, run_full_etl, validate_month,
@@ -476,6 +476,21 @@ def history_load_log(spark: SparkSession, sf_dir: str) -> DataFrame:
         "table_name", "run_date", "load_status", "new_ids", "new_versions", "records_loaded", "snapshot_rows", "current_rows")
 
 
+def refresh_changed_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The department mart after monthly loads that each refreshed the months whose stays they touched.
+
+    The loads are computed in one pass, so each month is written once, as the
+    last run that touched it left it.
+    """
+    wh, st, schedule = new_warehouse(spark, "monthly-marts"), staging(spark, sf_dir), monthly_schedule()
+    control = LoadControl(wh)
+    for feed, tracked in (("patients", PATIENT_TRACKED), ("doctors", ())):
+        loads.load_history(wh, control, feed, st.frame(FEEDS[feed][0]), schedule, tracked)
+    loads.load_stay_history(wh, control, st.frame("admissions_raw"), schedule, DEFAULT_CALENDAR)
+    pipeline.refresh_changed_months(wh, SEED_DATE)
+    return wh.read("department_performance")
+
+
 def load_doctor_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two insert-only doctor runs; the second adds only doctors first seen after the first."""
     wh = new_warehouse(spark, "doctors")

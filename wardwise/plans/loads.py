@@ -25,9 +25,9 @@ from pyspark.sql.types import StructType
 from wardwise.functions.dates import date_key, days_crossed, time_key, ts_lit
 from wardwise.operators.calendar import Calendar
 from wardwise.operators.dedupe import latest_per_key, null_key_rows
-from wardwise.operators.keys import assign_keys, max_key
+from wardwise.operators.keys import assign_keys, max_key, rank_rows
 from wardwise.operators.quality import broken_columns
-from wardwise.operators.scd2 import current_rows, run_counts, scd2_backfill, scd2_merge
+from wardwise.operators.scd2 import current_rows, run_counts, run_of, scd2_backfill, scd2_merge, version_at
 from wardwise.plans.control import SEED_DATE, LoadControl
 from wardwise.plans.schemas import (
     ADMISSIONS_RAW, DOCTOR_ATTRS, DOCTOR_TRACKED, FEEDS, PATIENT_ATTRS, PATIENT_TRACKED, PROCEDURES_RAW, WIDTHS,
@@ -298,6 +298,56 @@ def load_admissions(
     return _run_load(control, "admissions", staged, load_ts, enforce_rules, body, retry_rejects)
 
 
+def stay_history(staged: DataFrame, dim_patient: DataFrame, dim_doctor: DataFrame, schedule: Sequence[datetime], calendar: Calendar) -> DataFrame:
+    """The admission fact after a schedule of incremental loads, computed in one pass.
+
+    Equals :func:`load_admissions` once per scheduled run: a stay enters with
+    the first run whose latest row of it resolves, to the patient and doctor
+    versions of that run, and takes its discharge and amounts from the last run
+    that saw it.  ``runs`` lists the runs that inserted or updated it.  The
+    dimensions must hold their history over the same schedule.
+    """
+    placed = staged.withColumn("run_at", run_of(F.col("load_timestamp"), schedule)).filter(F.col("run_at").isNotNull())
+    rows = latest_per_key(placed, ["admission_id", "run_at"])
+    rows = version_at(rows, dim_patient, "patient_id", "run_at", {"patient_key": "patient_key"})
+    rows = version_at(rows, dim_doctor, "doctor_id", "run_at", {"doctor_key": "doctor_key"})
+    dis = F.col("discharge_date")
+    loads = F.col("patient_key").isNotNull() & F.col("doctor_key").isNotNull() & calendar.contains(date_key("admission_date"))
+    loads = loads & (dis.isNull() | calendar.contains(date_key(dis)))
+    fixed = ["patient_key", "doctor_key", "room_number", "admission_type", "diagnosis_code", "diagnosis_description"]
+    renewed = ["admission_date", "discharge_date", "treatment_cost", "insurance_claim_amount"]
+    stays = rows.groupBy("admission_id").agg(
+        F.min(F.when(loads, F.struct("run_at", "admission_date", *fixed))).alias("first"),
+        F.max(F.struct("run_at", *renewed)).alias("last"),
+        F.collect_list("run_at").alias("seen"),
+    ).filter(F.col("first").isNotNull())
+    stays = stays.select(
+        "admission_id", F.col("first.run_at").alias("created_date"), F.col("last.run_at").alias("updated_date"),
+        date_key("first.admission_date").alias("admission_date_key"), time_key("first.admission_date").alias("admission_time_key"),
+        *[f"first.{c}" for c in fixed], *[f"last.{c}" for c in renewed],
+        F.filter("seen", lambda run: run >= F.col("first.run_at")).alias("runs"),
+    )
+    keyed, _ = rank_rows(stays, ["created_date", "admission_id"], "admission_key")
+    return keyed.select("*", *_discharge_values(keyed)[:3]).drop("admission_date", "discharge_date")
+
+
+def load_stay_history(
+    wh: Warehouse, control: LoadControl, staged: DataFrame, schedule: Sequence[datetime], calendar: Calendar,
+) -> None:
+    """Fill an empty admission fact as a schedule of past runs would have, and log each run with its count.
+
+    Rejected rows are not listed; a run counts each stay it inserts twice, as :func:`load_admissions` does.
+    """
+    if wh.table_commits("fact_admission"):
+        raise ValueError("fact_admission already holds stays")
+    stays = stay_history(staged, wh.read("dim_patient"), wh.read("dim_doctor"), schedule, calendar)
+    run = wh.new_run()
+    path = wh.stage("fact_admission", stays, run)
+    seen = stays.select("created_date", F.explode("runs").alias("run_at")).groupBy("run_at")
+    counted = dict(seen.agg(F.count(F.lit(1)) + F.count_if(F.col("created_date") == F.col("run_at"))).collect())  # one for each run
+    control.publish_runs(run, {"fact_admission": path}, "admissions", [(at, counted.get(at, 0)) for at in schedule])
+
+
 def classify_procedures(
     latest: DataFrame, fact_admission: DataFrame, dim_doctor: DataFrame, calendar: Calendar, stay_cols: tuple[str, ...] = ()
 ) -> DataFrame:

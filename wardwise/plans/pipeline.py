@@ -11,18 +11,19 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardwise.functions.dates import month_start, ts_lit
+from wardwise.functions.dates import key_to_date, month_start, next_month, ts_lit
 from wardwise.operators.calendar import Calendar
 from wardwise.operators.keys import max_key
 from wardwise.operators.quality import contract_check, failure_message, null_key_check
 from wardwise.plans import loads, reports
+from wardwise.plans.changes import written_since
 from wardwise.plans.control import LoadControl
 from wardwise.plans.loads import FeedLoad
 from wardwise.plans.schemas import FEEDS, TABLES, WIDTHS
@@ -130,6 +131,33 @@ def refresh_department_performance(wh: Warehouse, month: date, at: datetime) ->
     return replace_periods(wh, "department_performance", rows, [month], at)
 
 
+def refresh_changed_months(wh: Warehouse, since: datetime) -> list[date]:
+    """Replace the months of the department mart whose stays were inserted or updated after ``since``.
+
+    Late discharges and corrections so reach past months, and other months
+    keep their rows.  A month's ``created_date`` is the last load that touched
+    it.  Stays whose doctor has no department are left out and their number is
+    logged.  Returns the replaced months.
+    """
+    written = written_since(wh, "fact_admission", since).filter(F.col("updated_date") > ts_lit(since))
+    found = reports.touched_months(written).collect()  # one for each month
+    if not found:
+        return []
+    months = sorted(r.metric_month for r in found)
+    in_months = F.trunc(key_to_date("admission_date_key"), "month").isin(months)
+    stays, doctors = wh.read("fact_admission").filter(in_months), wh.read("dim_doctor")
+    left_out = reports.department_stays(stays, doctors).filter(F.col("department").isNull()).count()
+    if left_out:
+        log.warning("department_performance: %d stays of %d changed months have a doctor without department", left_out, len(months))
+    at = max(r.touched_at for r in found)
+    last_day = next_month(months[-1]) - timedelta(days=1)
+    rows = reports.department_performance_all_months(stays, doctors, months[0], last_day, at)
+    touched = wh.spark.createDataFrame(found, "metric_month date, touched_at timestamp_ntz")
+    rows = rows.join(F.broadcast(touched), "metric_month").withColumn("created_date", F.col("touched_at"))
+    replace_periods(wh, "department_performance", rows, months, at)
+    return months
+
+
 def validate_month(value: date | datetime) -> date:
     """A period argument becomes the first day of its month."""
     if isinstance(value, datetime):

@@ -185,6 +185,12 @@ def department_performance_all_months(fact_admission: DataFrame, dim_doctor: Dat
     return _department_rows(stays, ["department", "metric_month"], created)
 
 
+def touched_months(fact_admission: DataFrame) -> DataFrame:
+    """Each month in which a loaded stay was admitted, and when a load last inserted or updated one of its stays."""
+    month = F.trunc(key_to_date("admission_date_key"), "month").alias("metric_month")
+    return fact_admission.groupBy(month).agg(F.max("updated_date").alias("touched_at"))
+
+
 def doctor_productivity(fact_admission: DataFrame, fact_procedure: DataFrame, month: date, created: datetime) -> DataFrame:
     """Per doctor and month: patients admitted, procedures performed, revenue, mean duration.
 
