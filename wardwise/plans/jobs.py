@@ -31,6 +31,7 @@ from wardwise.plans.pipeline import (
     replace_periods, run_full_etl, validate_month,
 )
 from wardwise.plans.schemas import DOCTOR_TRACKED, FEEDS, PATIENT_TRACKED
+from wardwise.plans.withdrawal import withdraw_deliveries
 from wardwise.session import scratch_path
 from wardwise.sources.staging import Staging
 from wardwise.sources.warehouse import Warehouse
@@ -573,6 +574,12 @@ def incremental_procedure_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return two_run_warehouse(spark, sf_dir).read("fact_procedure")
 
 
+def withdraw_delivery(spark: SparkSession, sf_dir: str, first: datetime = datetime(2024, 3, 1), until: datetime = datetime(2024, 4, 1)) -> DataFrame:
+    """Take one month of deliveries back out of the nightly warehouse: every id that this affects."""
+    root = scratch_path(spark, "withdrawn")
+    return withdraw_deliveries(nightly_warehouse(spark, sf_dir), staging(spark, sf_dir), first, until, root, AS_OF).effects
+
+
 def run_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the second of two incremental runs changed, after its changed rows were written for each table."""
     return publish_changes(two_run_warehouse(spark, sf_dir), R1, scratch_path(spark, "changes"))

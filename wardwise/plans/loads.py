@@ -54,7 +54,7 @@ def staged_slice(staged: DataFrame, after: datetime, upto: datetime) -> DataFram
     return staged.filter((ts > ts_lit(after)) & (ts <= ts_lit(upto)))
 
 
-def _quarantine(rows: DataFrame, table: str, key: str, reason: Column, load_ts: datetime) -> DataFrame:
+def quarantine_rows(rows: DataFrame, table: str, key: str, reason: Column, load_ts: datetime) -> DataFrame:
     """Rows with a reason, kept with all their staged values as JSON so that they can be repaired."""
     return rows.filter(reason.isNotNull()).select(
         F.lit(table).alias("table_name"),
@@ -88,7 +88,7 @@ def _run_load(control: LoadControl, feed: str, staged: DataFrame, load_ts: datet
             elif feed in ("patients", "doctors"):  # the facts list such rows among their rejects
                 reason = F.when(F.col(key).isNull(), "null_key")
             if reason is not None:
-                held["quarantine"] = wh.stage("quarantine", _quarantine(rows, table, key, reason, load_ts), run)
+                held["quarantine"] = wh.stage("quarantine", quarantine_rows(rows, table, key, reason, load_ts), run)
                 rows = rows.filter(reason.isNull())
             inserted, updated, written = body(rows, run)
             control.publish(run, held | written, feed, load_ts, inserted + updated)
