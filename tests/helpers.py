@@ -10,6 +10,18 @@ def data_dir(scale: str) -> str:
     return str(Path(base) / scale)
 
 
+def counting(df):
+    """The same rows, and an accumulator that counts how many of them are read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), read
+
+
 def normal(value):
     if isinstance(value, float):
         return round(value, 6)

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwise.functions.dates import date_key, time_key
@@ -143,12 +144,19 @@ class ProcedureStreamSink(StreamSink):
         classified = classified.withColumn(
             "__reason",
             F.when(F.col("admission_key").isNull() | not_yet, "unknown_admission").otherwise(F.col("__reason")),
-        )
-        firsts = classified.groupBy(F.col("procedure_id").alias("__fid")).agg(
-            F.min(F.when(F.col("__reason").isNull(), ts)).alias("__t0")
-        )
-        rows = classified.join(firsts, classified["procedure_id"] == firsts["__fid"]).drop("__fid")
-        inserts = rows.filter(ts == F.col("__t0"))
+        ).drop("__stay_at")
+        first = F.min(F.when(F.col("__reason").isNull(), ts)).over(Window.partitionBy("procedure_id"))
+        # Keys, facts and rejects all read the judged rows.
+        rows = classified.withColumn("__t0", first).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.publish(batch_id, self.judged_tables(batch, rows, fact), datetime.now())
+        finally:
+            rows.unpersist()
+
+    def judged_tables(self, batch: DataFrame, rows: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+        """The fact rows and rejects of a micro-batch whose deliveries were judged."""
+        ts = F.col("load_timestamp")
+        inserts = rows.filter(ts == F.col("__t0")).drop("admission_id", "performing_doctor_id", "source_file", "__reason", "__t0")
         keyed, _ = assign_keys(inserts, "procedure_id", "procedure_key", max_key(fact, "procedure_key"))
         facts = keyed.select(
             "procedure_key", "procedure_id", "admission_key",
@@ -161,7 +169,7 @@ class ProcedureStreamSink(StreamSink):
         rejects = null_key_rows(batch, "procedure_id").select(*reject_cols, F.lit("null_key").alias("reason")).unionByName(
             rejected.select(*reject_cols, F.col("__reason").alias("reason"))
         ).withColumn("run_at", F.col("load_timestamp"))
-        self.publish(batch_id, {"fact_procedure": facts, "procedure_rejects": rejects}, datetime.now())
+        return {"fact_procedure": facts, "procedure_rejects": rejects}
 
 
 def run_stream(spark: SparkSession, source: str, schema, sink: StreamSink, checkpoint: str, max_files: int | None = None) -> None:
