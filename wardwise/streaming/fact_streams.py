@@ -82,12 +82,19 @@ class AdmissionStreamSink(StreamSink):
         known = fact.select(F.col("admission_id").alias("__aid")).withColumn("__known", F.lit(True))
         classified = classify_admissions(per_delivery, wh.read("dim_patient"), wh.read("dim_doctor"), self.calendar)
         flagged = classified.join(known, classified["admission_id"] == known["__aid"], "left").drop("__aid")
-        is_known = F.coalesce(F.col("__known"), F.lit(False))
-        firsts = flagged.groupBy(F.col("admission_id").alias("__fid")).agg(
-            F.min(F.when(~is_known & F.col("__reason").isNull(), ts)).alias("__t0"),
-            F.max(is_known).alias("__is_known"),
-        )
-        rows = flagged.join(firsts, flagged["admission_id"] == firsts["__fid"]).drop("__fid", "__known")
+        flagged = flagged.withColumn("__is_known", F.coalesce(F.col("__known"), F.lit(False))).drop("__known")
+        passes = ~F.col("__is_known") & F.col("__reason").isNull()
+        rows = flagged.withColumn("__t0", F.min(F.when(passes, ts)).over(Window.partitionBy("admission_id")))
+        # Keys, facts and rejects all read the judged rows.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.publish(batch_id, self.judged_tables(batch, rows, fact), datetime.now())
+        finally:
+            rows.unpersist()
+
+    def judged_tables(self, batch: DataFrame, rows: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+        """The fact rows and rejects of a micro-batch whose deliveries were judged."""
+        ts = F.col("load_timestamp")
         live = rows.filter(F.col("__is_known") | (F.col("__t0").isNotNull() & (ts >= F.col("__t0"))))
         upd_cols = ["load_timestamp", "admission_date", "discharge_date", "treatment_cost", "insurance_claim_amount"]
         last = live.groupBy(F.col("admission_id").alias("__lid")).agg(
@@ -96,7 +103,8 @@ class AdmissionStreamSink(StreamSink):
         last_vals = last.select(
             "__lid", F.col("load_timestamp").alias("__updated"), *_discharge_values(last)
         )
-        inserts = rows.filter(~F.col("__is_known") & (ts == F.col("__t0")))
+        inserts = rows.filter(~F.col("__is_known") & (ts == F.col("__t0"))).drop(
+            "patient_id", "doctor_id", "source_file", "__reason", "__is_known", "__t0", *UPDATABLE, "discharge_date")
         keyed, _ = assign_keys(inserts, "admission_id", "admission_key", max_key(fact, "admission_key"))
         base_cols = ["admission_key", "admission_id", "patient_key", "doctor_key", "room_number", "admission_type",
                      "diagnosis_code", "diagnosis_description"]
@@ -106,7 +114,7 @@ class AdmissionStreamSink(StreamSink):
             time_key("admission_date").alias("admission_time_key"),
             F.col("load_timestamp").alias("created_date"),
         )
-        old_base = fact.join(firsts.filter(F.col("__is_known")), fact["admission_id"] == F.col("__fid"), "left_semi").select(
+        old_base = fact.join(rows.filter(F.col("__is_known")).select("admission_id"), "admission_id", "left_semi").select(
             *base_cols, "admission_date_key", "admission_time_key", "created_date"
         )
         base = new_base.unionByName(old_base)
@@ -119,7 +127,7 @@ class AdmissionStreamSink(StreamSink):
         rejects = null_key_rows(batch, "admission_id").select(*reject_cols, F.lit("null_key").alias("reason")).unionByName(
             rejected.select(*reject_cols, F.col("__reason").alias("reason"))
         ).withColumn("run_at", F.col("load_timestamp"))
-        self.publish(batch_id, {"fact_admission": delta, "admission_rejects": rejects}, datetime.now())
+        return {"fact_admission": delta, "admission_rejects": rejects}
 
 
 class ProcedureStreamSink(StreamSink):
