@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from golden import CAL, RUN_2, STAGED_1, STAGED_2, doctor, procedure, run_two_rows, stay, staging
-from helpers import rows_of
+from helpers import counting, rows_of
 from wardwise.plans.pipeline import open_warehouse, run_full_etl
 from wardwise.plans.reports import admission_star
 from wardwise.plans.withdrawal import withdraw_deliveries, without_withdrawn
@@ -62,3 +62,13 @@ def test_equals_a_warehouse_that_never_had_the_rows(spark):
     assert all(after[k] == v for k, v in before.items() if k in after)
     kept = done.warehouse.read("quarantine").filter("reason = 'withdrawn'")
     assert kept.count() == sum(st.frame(t).filter(st.frame(t).load_timestamp == STAGED_2).count() for t in st.frames)
+
+
+def test_remaining_procedures_are_judged_once(spark):
+    """The feed is read for the quarantine, for the affected ids and for their remaining rows."""
+    st = feeds(spark)
+    wh = open_warehouse(spark, scratch_path(spark, "judged"))
+    run_full_etl(wh, st, RUN_2, calendar=CAL)
+    procedures, read = counting(st.frame("procedures_raw"))
+    withdraw_deliveries(wh, st.with_frame("procedures_raw", procedures), STAGED_2, RUN_2, scratch_path(spark, "judged-rest"), RUN_2, CAL)
+    assert read.value == 3 * st.frame("procedures_raw").count()

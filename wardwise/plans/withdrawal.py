@@ -61,7 +61,7 @@ def _union_ids(key: str, *frames: DataFrame) -> DataFrame:
 
 def _with_old_keys(rows: DataFrame, old: DataFrame, key: str, surrogate: str) -> DataFrame:
     """Rows with the surrogate keys they had; ids that were not there get new ones."""
-    known = rows.join(old.select(key, surrogate), key, "left")
+    known = rows.join(old.select(key, surrogate), key, "left").persist(StorageLevel.MEMORY_AND_DISK)
     fresh, _ = assign_keys(known.filter(F.col(surrogate).isNull()).drop(surrogate), key, surrogate, max_key(old, surrogate))
     return known.filter(F.col(surrogate).isNotNull()).unionByName(fresh)
 
@@ -126,7 +126,7 @@ def withdraw_deliveries(
     ids = _union_ids(
         "admission_id", withdrawn["admissions"],
         stays.join(lost("dim_patient", "patient_key"), "patient_key", "left_semi"), stays.join(lost_doctors, "doctor_key", "left_semi"))
-    judged = loads.classify_admissions(latest("admissions", ids), new["dim_patient"], new["dim_doctor"], calendar)
+    judged = loads.classify_admissions(latest("admissions", ids), new["dim_patient"], new["dim_doctor"], calendar).persist(StorageLevel.MEMORY_AND_DISK)
     keyed = _with_old_keys(judged.filter(F.col("__reason").isNull()), stays, "admission_id", "admission_key")
     staged["admission_rejects"] = other.stage("admission_rejects", loads.admission_reject_rows(judged.filter(F.col("__reason").isNotNull()), F.col("__reason"), at), run)
     new["fact_admission"] = rewrite("fact_admission", ids, loads.admission_fact_rows(keyed, at))
@@ -144,7 +144,7 @@ def withdraw_deliveries(
         procedures.join(lost("fact_admission", "admission_key"), "admission_key", "left_semi"),
         procedures.join(lost_doctors.withColumnRenamed("doctor_key", "performing_doctor_key"), "performing_doctor_key", "left_semi"),
         wh.read("procedure_rejects").join(came_back, "admission_id", "left_semi"))
-    judged = loads.classify_procedures(latest("procedures", ids), new["fact_admission"], new["dim_doctor"], calendar)
+    judged = loads.classify_procedures(latest("procedures", ids), new["fact_admission"], new["dim_doctor"], calendar).persist(StorageLevel.MEMORY_AND_DISK)
     keyed = _with_old_keys(judged.filter(F.col("__reason").isNull()), procedures, "procedure_id", "procedure_key")
     staged["procedure_rejects"] = other.stage("procedure_rejects", loads.procedure_reject_rows(judged.filter(F.col("__reason").isNotNull()), F.col("__reason"), at), run)
     new["fact_procedure"] = rewrite("fact_procedure", ids, loads.procedure_fact_rows(keyed, at))
