@@ -3,7 +3,8 @@
 import pytest
 
 from helpers import data_dir
-from wardwise.plans import jobs
+from wardwise.operators.keys import assign_keys
+from wardwise.plans import jobs, loads, pipeline
 
 REPORTS = [
     "department_revenue", "department_revenue_corrected", "top_procedures", "patient_demographics",
@@ -47,3 +48,17 @@ def test_reports_are_readable_by_name(spark):
     assert len(sizes) == 6 and sizes["v_load_status"] == 4
     assert sizes["v_department_revenue"] == jobs.department_revenue(spark, data_dir("sf0.001")).count() > 0
     assert spark.table("v_top_procedures").columns == jobs.top_procedures(spark, data_dir("sf0.001")).columns
+
+
+def test_rows_are_sorted_for_their_keys_without_staged_columns(spark, monkeypatch):
+    sorted_columns = []
+
+    def noted(rows, *args):
+        sorted_columns.append(set(rows.columns))
+        return assign_keys(rows, *args)
+
+    monkeypatch.setattr(loads, "assign_keys", noted)
+    wh = jobs.new_warehouse(spark, "narrow")
+    pipeline.run_full_etl(wh, jobs.staging(spark, data_dir("sf0.001")), jobs.NIGHTLY)
+    assert len(sorted_columns) == 2
+    assert not any(columns & {"source_file", "load_timestamp", "patient_id", "performing_doctor_id"} for columns in sorted_columns)
