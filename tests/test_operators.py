@@ -19,6 +19,14 @@ def test_latest_row_breaks_ties_on_all_columns(spark):
     assert got == [("a", t, "x"), ("b", t, None)]
 
 
+def test_latest_row_sorts_after_the_shuffle_only(spark, capsys):
+    rows = spark.range(9).selectExpr("string(id) AS k", "timestamp_ntz '2024-01-01' AS load_timestamp", "string(id) AS v")
+    latest_per_key(rows, "k").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan[plan.index("Exchange"):]
+
+
 @pytest.mark.parametrize("coalesce", ["false", "true"])
 def test_rank_rows_equals_a_global_row_number(spark, coalesce):
     """Over several ranges and over one."""
