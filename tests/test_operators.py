@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import wardwise.operators.keys as keys
+from wardwise.operators.compare import differing_rows, rows_beyond
 from wardwise.operators.dedupe import latest_per_key
 from wardwise.operators.quality import approx_group_quartiles, group_quartiles
 
@@ -63,3 +64,19 @@ def test_approx_quartiles_are_group_values(spark):
     q1, q3 = approx_group_quartiles(df, "g", "v").select("q1", "q3").first()
     assert q1 in values and abs(q1 - 249.75) <= 10
     assert q3 in values and abs(q3 - 749.25) <= 10
+
+
+def test_rows_beyond_an_earlier_state(spark):
+    """Repeats count, and a value that moves to another column is a change."""
+    schema = "k string, a int, b int"
+    before = spark.createDataFrame([("same", 1, 2), ("moved", 5, None), ("twice", 1, 1), ("gone", 0, 0), (None, None, None)], schema)
+    after = spark.createDataFrame([("same", 1, 2), ("moved", None, 5), ("twice", 1, 1), ("twice", 1, 1), (None, None, None)], schema)
+    assert {tuple(r) for r in rows_beyond(before, after).collect()} == {("moved", None, 5), ("twice", 1, 1)}
+    assert rows_beyond(before, after).count() == after.exceptAll(before).count() == 2
+
+
+def test_equal_states_leave_no_rows_to_compare(spark):
+    rows = spark.range(1000).selectExpr("id", "string(id) AS v")
+    changed = rows.withColumn("v", F.when(F.col("id") == 7, "x").otherwise(F.col("v")))
+    assert [part.count() for part in differing_rows(rows, rows.repartition(3))] == [0, 0]
+    assert all(part.count() < 100 for part in differing_rows(rows, changed))
