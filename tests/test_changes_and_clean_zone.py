@@ -48,6 +48,11 @@ def test_a_changed_row_brings_all_its_new_values(two_runs):
     assert (row.admission_id, row.treatment_cost, row.room_number, row.updated_date) == ("A2", Decimal("250.00"), "101", RUN_2)
 
 
+def test_each_state_is_read_once(two_runs, capsys):
+    changed_rows(two_runs, "fact_procedure", RUN_1).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_nothing_changed_after_the_last_run(spark, two_runs):
     assert publish_changes(two_runs, RUN_2, scratch_path(spark, "feed")).isEmpty()
 
