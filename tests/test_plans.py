@@ -5,6 +5,8 @@ import pytest
 from helpers import data_dir
 from wardwise.operators.keys import assign_keys
 from wardwise.plans import jobs, loads, pipeline
+from wardwise.plans.control import LoadControl
+from wardwise.plans.schemas import FEEDS
 
 REPORTS = [
     "department_revenue", "department_revenue_corrected", "top_procedures", "patient_demographics",
@@ -62,3 +64,30 @@ def test_rows_are_sorted_for_their_keys_without_staged_columns(spark, monkeypatc
     pipeline.run_full_etl(wh, jobs.staging(spark, data_dir("sf0.001")), jobs.NIGHTLY)
     assert len(sorted_columns) == 2
     assert not any(columns & {"source_file", "load_timestamp", "patient_id", "performing_doctor_id"} for columns in sorted_columns)
+
+
+def test_only_ids_and_keys_are_sorted_for_new_fact_keys(spark, monkeypatch):
+    """Whole staged rows stay where they were dealt for the choice of the latest."""
+    sorted_columns = []
+
+    def noted(rows, *args):
+        sorted_columns.append(set(rows.columns))
+        return assign_keys(rows, *args)
+
+    monkeypatch.setattr(loads, "assign_keys", noted)
+    wh = jobs.new_warehouse(spark, "verdicts")
+    staged, control = jobs.staging(spark, data_dir("sf0.001")), LoadControl(wh)
+    for feed in FEEDS:
+        pipeline.default_loaders()[feed](wh, control, staged, jobs.NIGHTLY, pipeline.DEFAULT_CALENDAR)
+    assert sorted_columns == [
+        {"admission_id", "patient_key", "doctor_key"}, {"procedure_id", "admission_key", "performing_doctor_key"}]
+
+
+def test_merged_stays_shuffle_only_the_columns_read(spark, capsys):
+    wh = jobs.two_run_warehouse(spark, data_dir("sf0.001"))
+    assert len(wh.table_commits("fact_admission")) == 2
+    columns = ["admission_id", "admission_key"]
+    some = wh.read_columns("fact_admission", columns)
+    assert sorted(some.collect()) == sorted(wh.read("fact_admission").select(columns).collect())
+    some.explain()
+    assert "diagnosis_description" not in capsys.readouterr().out
