@@ -8,6 +8,7 @@ import wardwise.operators.keys as keys
 from wardwise.operators.compare import differing_rows, rows_beyond
 from wardwise.operators.dedupe import latest_per_key
 from wardwise.operators.quality import approx_group_quartiles, group_quartiles
+from wardwise.operators.scd2 import HISTORY_COLUMNS, scd2_merge
 
 
 def test_latest_row_breaks_ties_on_all_columns(spark):
@@ -28,6 +29,28 @@ def test_latest_row_sorts_after_the_shuffle_only(spark, capsys):
     assert "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_a_dimension_merge_sorts_only_business_keys(spark, monkeypatch):
+    sorted_columns = []
+
+    def assign(rows, *args):
+        sorted_columns.append(rows.columns)
+        return keys.assign_keys(rows, *args)
+
+    monkeypatch.setattr("wardwise.operators.scd2.assign_keys", assign)
+    dim = spark.createDataFrame(
+        [(1, "b", "old", "x", datetime(2024, 1, 1), None, True, datetime(2024, 1, 1), datetime(2024, 1, 1))],
+        "key long, id string, city string, note string, effective_start_date timestamp_ntz, effective_end_date timestamp_ntz, "
+        "is_current boolean, created_date timestamp_ntz, updated_date timestamp_ntz",
+    )
+    staged = spark.createDataFrame([("c", "new", None), ("b", "new", "y"), ("a", None, "z")], "id string, city string, note string")
+    merged = scd2_merge(dim, staged, "id", "key", ["city", "note"], ["city"], datetime(2024, 2, 1))
+    assert sorted_columns == [["id"], ["id"]]
+    assert (merged.inserted, merged.versioned) == (2, 1)
+    assert merged.snapshot.columns == ["key", "id", "city", "note", *HISTORY_COLUMNS]
+    got = sorted(tuple(r) for r in merged.snapshot.select("key", "id", "city", "note", "is_current").collect())
+    assert got == [(1, "b", "old", "x", False), (2, "a", None, "z", True), (3, "c", "new", None, True), (4, "b", "new", "y", True)]
+
+
 @pytest.mark.parametrize("coalesce", ["false", "true"])
 def test_rank_rows_equals_a_global_row_number(spark, coalesce):
     """Over several ranges and over one."""
